@@ -106,3 +106,15 @@ def approx_span_devices(startups: DataFrame, events: DataFrame, rsd: float = 0.0
         F.approx_count_distinct("mid", rsd).cast("double").alias("devices_est"),
         F.approx_count_distinct("uid", rsd).cast("double").alias("accounts_est"),
     )
+
+
+def merged_dau(stored: DataFrame, first: DataFrame) -> DataFrame:
+    """The DAU table a keyed merge of ``first`` into ``stored`` produces, as a query.
+
+    Per (mid, log_date) the smaller ts wins and the stored row wins ties, exactly
+    as :func:`shopflow.sources.store.merge_into` applies it to the stored table.
+    """
+    candidates = stored.select(*DAU_COLUMNS, F.lit(0).alias("_origin")).unionByName(
+        first.select(*DAU_COLUMNS, F.lit(1).alias("_origin"))
+    )
+    return pick_one(candidates, ["mid", "log_date"], [F.col("ts"), F.col("_origin")]).select(*DAU_COLUMNS)

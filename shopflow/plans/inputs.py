@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopflow.functions import day_start_ts
 
 from shopflow.operators import cdc, intake
 from shopflow.sources.tables import read_table
 
+# Defaults of the dashboard queries: the report date and the span of the feed.
 REPORT_DATE = "2024-01-15"
+FEED_FIRST_DAY = "2024-01-01"
+FEED_LAST_DAY = "2024-01-30"
 SEARCH_KEYWORD = "widget"
 
 
-def logs(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_logs(read_table(spark, root, "log_feed"))
+def logs(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Parsed app logs, optionally only those received on [first_day, last_day] (UTC).
+
+    The day range is a filter on ``received_at`` itself, so it reaches the Parquet
+    scan as a pushed filter and skips row groups outside the range.
+    """
+    feed = read_table(spark, root, "log_feed")
+    if first_day is not None:
+        feed = feed.where(F.col("received_at") >= day_start_ts(first_day))
+    if last_day is not None:
+        end = _dt.date.fromisoformat(last_day) + _dt.timedelta(days=1)
+        feed = feed.where(F.col("received_at") < day_start_ts(end))
+    return intake.parse_logs(feed)
 
 
-def startups(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_startup(logs(spark, root))
+def startups(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    return intake.parse_startup(logs(spark, root, first_day, last_day))
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_event(logs(spark, root))
+def events(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    return intake.parse_event(logs(spark, root, first_day, last_day))
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
