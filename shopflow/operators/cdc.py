@@ -138,10 +138,10 @@ def order_rejects(messages: DataFrame) -> DataFrame:
 DETAIL_COLUMNS = ["id", "order_id", "sku_name", "sku_id", "order_price", "img_url", "sku_num"]
 
 
-def parse_order_detail(messages: DataFrame) -> DataFrame:
-    """Order lines, one per line id (earliest arrival, then lowest change_id and row_no)."""
+def order_detail_rows(messages: DataFrame) -> DataFrame:
+    """Typed order lines, one per message (streams deduplicate them by watermark)."""
     lines = _with_fields(messages.where(F.col("topic") == "order_detail"), DETAIL_COLUMNS)
-    typed = lines.select(
+    return lines.select(
         "id",
         "order_id",
         "sku_name",
@@ -153,6 +153,11 @@ def parse_order_detail(messages: DataFrame) -> DataFrame:
         "change_id",
         "row_no",
     )
+
+
+def parse_order_detail(messages: DataFrame) -> DataFrame:
+    """Order lines, one per line id (earliest arrival, then lowest change_id and row_no)."""
+    typed = order_detail_rows(messages)
     return pick_one(typed, ["id"], [F.col("arrival_ts"), F.col("change_id"), F.col("row_no")])
 
 

@@ -51,14 +51,18 @@ def arrival_window(max_early_s: int | None, max_late_s: int | None) -> Column:
     """Line arrival within [order arrival - max_early, order arrival + max_late]; None removes a bound."""
     cond = F.lit(True)
     if max_early_s is not None:
-        cond = cond & (F.col("d_arrival") >= F.col("o_arrival") - F.make_dt_interval(secs=F.lit(max_early_s)))
+        cond = cond & (F.col("d_arrival") >= F.col("o_arrival") - F.expr(f"INTERVAL {int(max_early_s)} SECONDS"))
     if max_late_s is not None:
-        cond = cond & (F.col("d_arrival") <= F.col("o_arrival") + F.make_dt_interval(secs=F.lit(max_late_s)))
+        cond = cond & (F.col("d_arrival") <= F.col("o_arrival") + F.expr(f"INTERVAL {int(max_late_s)} SECONDS"))
     return cond
 
 
 def sale_interval_join(
-    orders: DataFrame, details: DataFrame, max_early_s: int | None = ONE_HOUR, max_late_s: int | None = ONE_HOUR
+    orders: DataFrame,
+    details: DataFrame,
+    max_early_s: int | None = ONE_HOUR,
+    max_late_s: int | None = ONE_HOUR,
+    keep_arrivals: bool = False,
 ) -> DataFrame:
     """Each line joined to its order when their arrivals are within the bounds (inner join).
 
@@ -69,8 +73,9 @@ def sale_interval_join(
     joined = _lines(details).join(
         _orders(orders), (F.col("d_order_id") == F.col("o_id")) & arrival_window(max_early_s, max_late_s), "inner"
     )
-    return joined.select(F.col("o_id").alias("order_id"), *[c for c in SALE_COLUMNS if c != "order_id"]).select(
-        *SALE_COLUMNS
+    extra = ["o_arrival", "d_arrival"] if keep_arrivals else []
+    return joined.select(F.col("o_id").alias("order_id"), *[c for c in SALE_COLUMNS if c != "order_id"], *extra).select(
+        *SALE_COLUMNS, *extra
     )
 
 

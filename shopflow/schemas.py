@@ -114,7 +114,7 @@ USER_TABLE = StructType(
     _strings("id", "login_name", "user_level")
     + [StructField("birthday", DateType())]
     + _strings("gender")
-    + [StructField("change_id", LongType()), StructField("bucket", IntegerType())]
+    + [StructField("change_id", LongType()), StructField("row_no", IntegerType()), StructField("bucket", IntegerType())]
 )
 
 HOURLY_REPORT = StructType(

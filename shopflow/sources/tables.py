@@ -34,7 +34,19 @@ def stream_table(
     schema: StructType | None = None,
 ) -> DataFrame:
     """Streaming read of one input table (a folder or file of Parquet) in file order."""
+    path = table_path(root, name)
     reader = spark.readStream.schema(schema or schemas.INPUT_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    if _is_file(spark, path):
+        # A table written as a single file: stream its folder, filtered to that file name.
+        folder, file_name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", file_name).parquet(folder or "/")
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
