@@ -88,3 +88,47 @@ def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
 def approx_span_devices(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct devices and accounts per os over the whole feed."""
     return actives.approx_span_devices(inputs.startups(spark, root), inputs.events(spark, root))
+
+
+# Reference SQL (DuckDB): each device's first startup of each UTC day.
+FIRST_STARTUP_SQL = """
+WITH s AS (
+  SELECT log_offset,
+         json_extract_string(j, '$.mid') AS mid, json_extract_string(j, '$.uid') AS uid,
+         json_extract_string(j, '$.appid') AS appid, json_extract_string(j, '$.area') AS area,
+         json_extract_string(j, '$.os') AS os, json_extract_string(j, '$.ch') AS ch,
+         json_extract_string(j, '$.type') AS type, json_extract_string(j, '$.vs') AS vs,
+         epoch_ms(received_at) AS ts,
+         CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS log_date,
+         strftime(received_at AT TIME ZONE 'UTC', '%H') AS log_hour
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM log_feed) AS feed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR'
+    AND json_extract_string(j, '$.type') = 'startup'
+)
+SELECT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY mid, log_date
+    ORDER BY ts, uid NULLS FIRST, appid NULLS FIRST, area NULLS FIRST, os NULLS FIRST,
+             ch NULLS FIRST, type NULLS FIRST, vs NULLS FIRST, log_offset) AS rn
+  FROM s WHERE mid IS NOT NULL
+) WHERE rn = 1
+"""
+
+# Reference SQL: per device and day coupon accounts and items, events and clicks.
+DEVICE_DAILY_ACTIVITY_SQL = """
+WITH e AS (
+  SELECT json_extract_string(j, '$.mid') AS mid, json_extract_string(j, '$.uid') AS uid,
+         json_extract_string(j, '$.evid') AS evid, json_extract_string(j, '$.itemid') AS itemid,
+         CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS log_date
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM log_feed) AS feed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR'
+    AND json_extract_string(j, '$.type') <> 'startup'
+)
+SELECT mid, log_date,
+       coalesce(list_sort(list_distinct(list(uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL))), []) AS uids,
+       coalesce(list_sort(list_distinct(list(itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL))), []) AS item_ids,
+       count(*) AS n_events,
+       coalesce(bool_or(evid = 'clickItem'), false) AS clicked
+FROM e WHERE mid IS NOT NULL
+GROUP BY mid, log_date
+"""

@@ -66,3 +66,32 @@ def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def coupon_abuse_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts named in alerts, with their alert and device counts."""
     return ops.coupon_abuse_accounts(coupon_alerts(spark, root))
+
+
+# Reference SQL (DuckDB): alerting windows by brute force; every event is placed in
+# each of its 60 windows and the windows are evaluated directly.
+COUPON_ALERT_WINDOWS_SQL = """
+WITH e AS (
+  SELECT json_extract_string(j, '$.mid') AS mid, json_extract_string(j, '$.uid') AS uid,
+         json_extract_string(j, '$.evid') AS evid, json_extract_string(j, '$.itemid') AS itemid,
+         epoch_ms(received_at) AS ts
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM log_feed) AS feed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR'
+    AND json_extract_string(j, '$.type') <> 'startup'
+    AND json_extract_string(j, '$.mid') IS NOT NULL
+),
+w AS (
+  SELECT e.*, (e.ts // 5000) * 5000 - k * 5000 AS ws FROM e, range(60) AS t(k)
+)
+SELECT mid,
+       make_timestamptz(ws * 1000) AS window_start,
+       make_timestamptz((ws + 300000) * 1000) AS window_end,
+       list_sort(list_distinct(list(uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL))) AS uids,
+       coalesce(list_sort(list_distinct(list(itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL))), []) AS item_ids,
+       coalesce(list(evid ORDER BY ts, evid) FILTER (WHERE evid IS NOT NULL), []) AS events,
+       ws + 300000 - 1 AS ts
+FROM w
+GROUP BY mid, ws
+HAVING count(DISTINCT uid) FILTER (WHERE evid = 'coupon') >= 3
+   AND count(*) FILTER (WHERE evid = 'clickItem') = 0
+"""

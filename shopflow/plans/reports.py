@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import money_sum
 from shopflow.operators import actives, reports
+from shopflow.plans import actives as _actives
+from shopflow.plans import changes as _changes
 from shopflow.plans import inputs
 from shopflow.schemas import HOURLY_REPORT
 from shopflow.sources import store
@@ -122,3 +124,20 @@ def hourly_report_table(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "hourly_report") + "/report"
     store.replace_partitions(hourly_report_rows(spark, root), path, ["day"])
     return store.read_keyed(spark, path, HOURLY_REPORT).select(*HOURLY_REPORT.fieldNames())
+
+
+# Reference SQL (DuckDB): order amount created on 2024-01-15, summed exactly.
+ORDER_AMOUNT_TOTAL_SQL = (
+    "WITH p AS (" + _changes.PARSE_ORDER_SQL + ") "
+    "SELECT coalesce(CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE), 0.0) AS amount "
+    "FROM p WHERE create_date = DATE '2024-01-15'"
+)
+
+# Reference SQL: active devices by first-startup hour on 2024-01-15 against the day before.
+HOURLY_VS_YESTERDAY_DAU_SQL = (
+    "WITH f AS (" + _actives.FIRST_STARTUP_SQL + "), h AS (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS hour "
+    "FROM range(24) AS t(i)) "
+    "SELECT h.hour, count(*) FILTER (WHERE f.log_date = DATE '2024-01-15') AS today, "
+    "count(*) FILTER (WHERE f.log_date = DATE '2024-01-14') AS yesterday "
+    "FROM h LEFT JOIN f ON f.log_hour = h.hour GROUP BY h.hour"
+)
