@@ -25,15 +25,18 @@ def parse_logs(feed: DataFrame) -> DataFrame:
     Columns added: ``doc`` (variant or null), ``is_object``, ``type_text`` (type when
     it is a JSON string), ``ts`` (server receive time in epoch ms), ``topic`` and
     ``reason`` (exactly one of them is null).
+
+    The body is parsed once per row.  The routing facts come out of a one-row
+    ``inline`` generator: filters on topic or reason are then evaluated above it
+    instead of being pushed down and re-parsing the body inside the filter.
     """
-    doc = F.expr("try_parse_json(body)")
-    parsed = feed.withColumn("doc", doc)
-    is_object = F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
+    parsed = feed.withColumn("doc", F.expr("try_parse_json(body)"))
+    is_object = F.coalesce(F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{"), F.lit(False))
     type_kind = F.expr("schema_of_variant(variant_get(doc, '$.type'))")
-    type_text = F.when(type_kind == "STRING", F.expr("variant_get(doc, '$.type', 'string')"))
+    type_text = F.when(is_object & (type_kind == "STRING"), F.expr("variant_get(doc, '$.type', 'string')"))
+    facts = F.struct(is_object.alias("is_object"), type_text.alias("type_text"))
     return (
-        parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
-        .withColumn("type_text", F.when(F.col("is_object"), type_text))
+        parsed.select("*", F.inline(F.array(facts)))
         .withColumn("ts", epoch_ms("received_at"))
         .withColumn(
             "topic",

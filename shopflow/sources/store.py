@@ -74,21 +74,25 @@ def merge_into(
     otherwise the incoming one.  An empty batch leaves the table untouched.
     """
     columns = [f.name for f in schema.fields]
-    batch = batch.select(*columns)
-    # The distinct partition values of one batch (days, hash buckets) are few.
-    touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
-    if not touched:
-        return
-    checkpoint_root(spark)
-    candidates = batch.withColumn("_origin", F.lit(1))
-    if table_exists(spark, path):
-        stored = read_keyed(spark, path, schema).where(_partition_filter(partition_cols, touched))
-        candidates = stored.withColumn("_origin", F.lit(0)).unionByName(candidates)
-    tie = F.col("_origin") if stored_wins_ties else -F.col("_origin")
-    merged = pick_one(candidates, keys, [*prefer, tie]).drop("_origin")
-    # Cut the lineage: the partitions being replaced are also being read.
-    merged = merged.checkpoint(eager=True)
-    write_partitions(merged.select(*columns), path, partition_cols)
+    # The batch is read twice (its partitions, then the merge): compute it once.
+    batch = batch.select(*columns).persist()
+    try:
+        # The distinct partition values of one batch (days, hash buckets) are few.
+        touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
+        if not touched:
+            return
+        checkpoint_root(spark)
+        candidates = batch.withColumn("_origin", F.lit(1))
+        if table_exists(spark, path):
+            stored = read_keyed(spark, path, schema).where(_partition_filter(partition_cols, touched))
+            candidates = stored.withColumn("_origin", F.lit(0)).unionByName(candidates)
+        tie = F.col("_origin") if stored_wins_ties else -F.col("_origin")
+        merged = pick_one(candidates, keys, [*prefer, tie]).drop("_origin")
+        # Cut the lineage: the partitions being replaced are also being read.
+        merged = merged.checkpoint(eager=True)
+        write_partitions(merged.select(*columns), path, partition_cols)
+    finally:
+        batch.unpersist()
 
 
 def _partition_filter(partition_cols: Sequence[str], touched: list[tuple]) -> Column:

@@ -17,13 +17,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON or nested row images that are expensive to parse.
+PARSE_HEAVY = {"log_feed", "db_changes"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one input table, with its declared schema when there is one."""
+    """Batch read of one input table, with its declared schema when there is one.
+
+    A parse-heavy table that arrives in fewer splits than the session has cores
+    (one large row group, say) is spread round-robin over the cores, so parsing
+    is not confined to one task.  A large table already has many splits and is
+    left as scanned.
+    """
     schema = schemas.INPUT_TABLES.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    if name in PARSE_HEAVY:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(
@@ -32,8 +47,14 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
+    spread: bool = False,
 ) -> DataFrame:
-    """Streaming read of one input table (a folder or file of Parquet) in file order."""
+    """Streaming read of one input table (a folder or file of Parquet) in file order.
+
+    ``spread`` deals each micro-batch round-robin over the session's cores, for
+    sources that deliver a batch in fewer splits than there are cores (a replay
+    of one large file); a broker source would use its own ``minPartitions``.
+    """
     path = table_path(root, name)
     reader = spark.readStream.schema(schema or schemas.INPUT_TABLES[name])
     if max_files_per_trigger:
@@ -41,8 +62,12 @@ def stream_table(
     if _is_file(spark, path):
         # A table written as a single file: stream its folder, filtered to that file name.
         folder, file_name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", file_name).parquet(folder or "/")
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", file_name).parquet(folder or "/")
+    else:
+        stream = reader.parquet(path)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

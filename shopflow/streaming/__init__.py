@@ -27,7 +27,7 @@ TOPIC_SCHEMA_CHANGES = "change_id bigint, row_no int, value string, arrival_ts t
 def log_intake(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the log feed through the intake job; return the published messages."""
     run = new_run_dir(spark, "log_intake")
-    run_to_end(jobs.start_log_intake(stream_table(spark, root, "log_feed", max_files_per_trigger), f"{run}/out", f"{run}/checkpoint"))
+    run_to_end(jobs.start_log_intake(stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
     topics = spark.read.schema(TOPIC_SCHEMA_LOGS).parquet(f"{run}/out/topics")
     return topics.select("log_offset", "topic", "value", "log_date")
 
@@ -35,7 +35,7 @@ def log_intake(spark: SparkSession, root: str, max_files_per_trigger: int | None
 def cdc_forward(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the change feed through the forwarding job; return the published messages."""
     run = new_run_dir(spark, "cdc_forward")
-    run_to_end(jobs.start_cdc_forward(stream_table(spark, root, "db_changes", max_files_per_trigger), f"{run}/out", f"{run}/checkpoint"))
+    run_to_end(jobs.start_cdc_forward(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
     topics = spark.read.schema(TOPIC_SCHEMA_CHANGES).parquet(f"{run}/out/topics")
     return topics.select("change_id", "row_no", "topic", "value", "arrival_ts")
 
@@ -45,7 +45,7 @@ def dau_job(spark: SparkSession, root: str, max_files_per_trigger: int | None =
     run = new_run_dir(spark, "dau_job")
     table = f"{run}/dau"
     store.merge_into(spark, table, inputs.stored_dau(spark, root), DAU, ["mid", "log_date"], ["log_date"], [F.col("ts")])
-    run_to_end(jobs.start_dau(stream_table(spark, root, "log_feed", max_files_per_trigger), table, f"{run}/checkpoint"))
+    run_to_end(jobs.start_dau(stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True), table, f"{run}/checkpoint"))
     return store.read_keyed(spark, table, DAU).select(*DAU_COLUMNS)
 
 
@@ -62,7 +62,7 @@ def order_job(spark: SparkSession, root: str, max_files_per_trigger: int | None
     run = new_run_dir(spark, "order_job")
     seed = inputs.ordered_users(spark, root).withColumn("bucket", state_bucket(F.col("user_id")))
     store.merge_into(spark, f"{run}/out/state", seed, USER_STATE, ["user_id"], ["bucket"], [])
-    run_to_end(jobs.start_orders(stream_table(spark, root, "db_changes", max_files_per_trigger), f"{run}/out", f"{run}/checkpoint"))
+    run_to_end(jobs.start_orders(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
     return store.read_keyed(spark, f"{run}/out/orders", ORDER_TABLE).select(*ORDER_JOB_COLUMNS)
 
 
@@ -79,7 +79,7 @@ def coupon_alert_job(spark: SparkSession, root: str, max_files_per_trigger: int
     spark.createDataFrame([], LOG_FEED).write.parquet(control)
 
     def feed() -> DataFrame:
-        return stream_table(spark, root, "log_feed", max_files_per_trigger).unionByName(spark.readStream.schema(LOG_FEED).parquet(control))
+        return stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True).unionByName(spark.readStream.schema(LOG_FEED).parquet(control))
 
     run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
     jobs.flush_row(spark).write.mode("append").parquet(control)
@@ -93,8 +93,8 @@ def sale_detail_job(
     """Replay the change feed through the user-history and sale jobs; return the sale table."""
     run = new_run_dir(spark, "sale_detail_job")
     out = f"{run}/out"
-    run_to_end(jobs.start_user_history(stream_table(spark, root, "db_changes", max_files_per_trigger), f"{out}/user_history", f"{run}/cp_users"))
-    run_to_end(jobs.start_sales(stream_table(spark, root, "db_changes", max_files_per_trigger), out, f"{run}/cp_sales", as_of))
+    run_to_end(jobs.start_user_history(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{out}/user_history", f"{run}/cp_users"))
+    run_to_end(jobs.start_sales(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), out, f"{run}/cp_sales", as_of))
     return store.read_keyed(spark, f"{out}/sales", SALE).select(*SALE.fieldNames())
 
 
@@ -102,7 +102,7 @@ def user_table_job(spark: SparkSession, root: str, max_files_per_trigger: int |
     """Replay the change feed through the user-table job."""
     run = new_run_dir(spark, "user_table_job")
     table = f"{run}/users"
-    run_to_end(jobs.start_user_table(stream_table(spark, root, "db_changes", max_files_per_trigger), table, f"{run}/checkpoint"))
+    run_to_end(jobs.start_user_table(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), table, f"{run}/checkpoint"))
     return store.read_keyed(spark, table, USER_TABLE).select(
         "id", "login_name", "user_level", "birthday", "gender", "change_id"
     )

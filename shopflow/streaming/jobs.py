@@ -153,25 +153,34 @@ def start_orders(
 # ---------------------------------------------------------------- coupon alerts
 
 
-def alert_windows(feed: DataFrame) -> DataFrame:
-    """Streaming sliding-window summaries of events, finalised by a 10 s watermark."""
+def alert_panes(feed: DataFrame) -> DataFrame:
+    """Streaming 10-minute event panes per device, closed by a 10 s watermark.
+
+    The state holds each event twice (two overlapping panes), not once per
+    five-minute window it belongs to (60 times).
+    """
     events = intake.parse_event(intake.parse_logs(feed)).where(F.col("mid").isNotNull() & ~_late(ALERT_MAX_LATENESS))
-    return alerts.window_summaries(events.withWatermark("received_at", ALERT_MAX_LATENESS), "received_at")
+    return alerts.event_panes(events.withWatermark("received_at", ALERT_MAX_LATENESS), "received_at")
 
 
 def start_alerts(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Finalised windows -> alerting windows -> one alert per device and minute in the alert table.
+    """Closed panes -> exact 5 min / 5 s alerting windows -> one alert per device and minute.
 
-    Append mode emits a window once the watermark passes its end, so a late click
-    can still cancel it; written alerts are never withdrawn.
+    Append mode emits a pane once the watermark passes its end, so a late click
+    can still cancel a window; written alerts are never withdrawn.  A window is
+    reported when its pane closes, at most five minutes after the window itself.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = alerts.with_alert_keys(alerts.alerting_windows(batch)).select(*alerts.ALERT_COLUMNS)
-        rows = rows.where(F.col("mid") != FLUSH_MID)
-        store.merge_into(batch.sparkSession, table, rows, ALERT, ["alert_id"], ["alert_day"], [-F.col("ts")])
+        panes = batch.where(F.col("mid") != FLUSH_MID).persist()
+        try:
+            windows = alerts.pane_alert_windows(panes)
+            rows = alerts.with_alert_keys(windows).select(*alerts.ALERT_COLUMNS)
+            store.merge_into(batch.sparkSession, table, rows, ALERT, ["alert_id"], ["alert_day"], [-F.col("ts")])
+        finally:
+            panes.unpersist()
 
-    return start(alert_windows(feed), checkpoint, merge, trigger)
+    return start(alert_panes(feed), checkpoint, merge, trigger)
 
 
 # A synthetic end-of-input event that moves the watermark past every real window.
