@@ -26,17 +26,20 @@ def parse_logs(feed: DataFrame) -> DataFrame:
     it is a JSON string), ``ts`` (server receive time in epoch ms), ``topic`` and
     ``reason`` (exactly one of them is null).
 
-    The body is parsed once per row.  The routing facts come out of a one-row
-    ``inline`` generator: filters on topic or reason are then evaluated above it
-    instead of being pushed down and re-parsing the body inside the filter.
+    The body is parsed once per row.  The parsed document comes out of a one-row
+    ``inline`` generator, so Catalyst cannot push filters on fields of the document
+    below it (which would re-parse the body inside the filter, before any
+    repartition); filters on cheap columns such as ``received_at`` still reach the
+    Parquet scan.
     """
-    parsed = feed.withColumn("doc", F.expr("try_parse_json(body)"))
+    doc = F.struct(F.expr("try_parse_json(body)").alias("doc"))
+    parsed = feed.select("*", F.inline(F.array(doc)))
     is_object = F.coalesce(F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{"), F.lit(False))
     type_kind = F.expr("schema_of_variant(variant_get(doc, '$.type'))")
-    type_text = F.when(is_object & (type_kind == "STRING"), F.expr("variant_get(doc, '$.type', 'string')"))
-    facts = F.struct(is_object.alias("is_object"), type_text.alias("type_text"))
+    type_text = F.when(F.col("is_object") & (type_kind == "STRING"), F.expr("variant_get(doc, '$.type', 'string')"))
     return (
-        parsed.select("*", F.inline(F.array(facts)))
+        parsed.withColumn("is_object", is_object)
+        .withColumn("type_text", type_text)
         .withColumn("ts", epoch_ms("received_at"))
         .withColumn(
             "topic",
@@ -57,7 +60,7 @@ def stamped_value(parsed: DataFrame) -> DataFrame:
     All other keys are kept as they are, nulls and numbers included; any client ts
     is replaced, and ts is added when absent.
     """
-    as_map = F.expr("from_json(body, 'map<string,variant>')")
+    as_map = F.expr("variant_get(doc, '$', 'map<string,variant>')")
     stamp = F.create_map(F.lit("ts"), F.expr("cast(ts as variant)"))
     value = F.to_json(F.map_concat(F.map_filter(as_map, lambda k, v: k != "ts"), stamp))
     return parsed.withColumn("value", F.when(F.col("is_object"), value))
