@@ -34,17 +34,28 @@ def late_arrivals(messages: DataFrame) -> DataFrame:
 def retried_logs(parsed: DataFrame, within_s: int = 10) -> DataFrame:
     """Per UTC day and device: logs whose identical body was received at most ``within_s`` earlier.
 
-    The nearest earlier copy decides, so a window over equal bodies ordered by
-    (received_at, log_offset) and ``lag`` finds every retry in one pass.  Rows
-    are partitioned by body text, which spreads a busy device over many tasks.
+    Only the nearest earlier copy matters.  Rows are grouped by (body, time bucket
+    of ``within_s``): the nearest earlier copy is either the previous row of the
+    same bucket or the last copy of the bucket before, which one aggregate per
+    (body, bucket) supplies.  A body posted very often is thus split over many
+    buckets instead of being sorted in one task.
     """
+    width = within_s * US
     rows = parsed.where(F.col("is_object")).select(
-        "log_offset", "body", "received_at", F.expr("try_variant_get(doc, '$.mid', 'string')").alias("mid")
+        "log_offset", "body", "received_at", F.expr("try_variant_get(doc, '$.mid', 'string')").alias("mid"),
+        F.floor(F.unix_micros("received_at") / width).alias("bucket"),
     ).where(F.col("mid").isNotNull())
-    by_body = Window.partitionBy("body").orderBy("received_at", "log_offset")
-    previous = F.lag("received_at").over(by_body)
-    gap_us = F.unix_micros("received_at") - F.unix_micros(previous)
-    marked = rows.withColumn("retry", F.coalesce(gap_us <= within_s * US, F.lit(False)))
+    in_bucket = Window.partitionBy("body", "bucket").orderBy("received_at", "log_offset")
+    previous_last = rows.groupBy("body", "bucket").agg(F.max("received_at").alias("prev_bucket_last")).select(
+        "body", (F.col("bucket") + 1).alias("bucket"), "prev_bucket_last"
+    )
+    marked = (
+        rows.withColumn("prev_same_bucket", F.lag("received_at").over(in_bucket))
+        .join(previous_last, ["body", "bucket"], "left")
+        .withColumn("previous", F.coalesce("prev_same_bucket", "prev_bucket_last"))
+    )
+    gap_us = F.unix_micros("received_at") - F.unix_micros("previous")
+    marked = marked.withColumn("retry", F.coalesce(gap_us <= width, F.lit(False)))
     day = utc_date(F.floor(F.unix_micros("received_at") / 1000))
     return (
         marked.groupBy(day.alias("day"), "mid")

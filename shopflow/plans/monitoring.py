@@ -62,3 +62,41 @@ def daily_kpis(
         F.coalesce("first_orders", F.lit(0)).cast("bigint").alias("first_orders"),
         F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
     )
+
+
+# Reference SQL (DuckDB): retries found by comparing every pair of identical bodies.
+RETRIED_LOGS_SQL = """
+WITH l AS (
+  SELECT log_offset, body, received_at, json_extract_string(j, '$.mid') AS mid
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM log_feed) AS feed
+  WHERE json_type(j) = 'OBJECT' AND json_extract_string(j, '$.mid') IS NOT NULL
+),
+r AS (
+  SELECT l.*, EXISTS (
+    SELECT 1 FROM l AS e
+    WHERE e.body = l.body
+      AND (e.received_at < l.received_at OR (e.received_at = l.received_at AND e.log_offset < l.log_offset))
+      AND l.received_at - e.received_at <= INTERVAL 10 SECOND
+  ) AS retry
+  FROM l
+)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, mid,
+       count(*) FILTER (WHERE retry) AS retries, count(*) AS rows
+FROM r GROUP BY ALL HAVING count(*) FILTER (WHERE retry) > 0
+"""
+
+# Reference SQL: late messages per topic and day.
+LATE_ARRIVALS_SQL = """
+WITH m AS (
+  SELECT 'log' AS topic, received_at AS own, arrival_ts FROM log_feed
+  UNION ALL SELECT 'change', executed_at, arrival_ts FROM db_changes
+),
+d AS (SELECT topic, CAST(own AT TIME ZONE 'UTC' AS DATE) AS day,
+             epoch_us(arrival_ts) - epoch_us(own) AS lag_us FROM m)
+SELECT topic, day, count(*) AS messages,
+       count(*) FILTER (WHERE lag_us > 10000000) AS late_10s,
+       count(*) FILTER (WHERE lag_us > 3600000000) AS late_1h,
+       count(*) FILTER (WHERE lag_us > 86400000000) AS late_24h,
+       CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lag_s
+FROM d GROUP BY topic, day
+"""
