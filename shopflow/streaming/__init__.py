@@ -94,7 +94,10 @@ def sale_detail_job(
     run = new_run_dir(spark, "sale_detail_job")
     out = f"{run}/out"
     run_to_end(jobs.start_user_history(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{out}/user_history", f"{run}/cp_users"))
-    run_to_end(jobs.start_sales(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), out, f"{run}/cp_sales", as_of))
+    # Not spread: within a micro-batch the join's deduplication keeps the first copy
+    # it meets, which is then the earliest arrival of a redelivered order or line.
+    sales_stream = stream_table(spark, root, "db_changes", max_files_per_trigger)
+    run_to_end(jobs.start_sales(sales_stream, out, f"{run}/cp_sales", as_of))
     return store.read_keyed(spark, f"{out}/sales", SALE).select(*SALE.fieldNames())
 
 

@@ -107,7 +107,7 @@ def flag_batch(batch_orders: DataFrame, state: DataFrame) -> DataFrame:
     are '0'; for new users the batch's earliest order by (arrival_ts,
     create_time, id) is '1'.
     """
-    known = state.select("user_id", F.col("first_order_id").alias("_first"))
+    known = state.where(F.col("if_first_order") == "1").select("user_id", F.col("first_order_id").alias("_first"))
     joined = batch_orders.join(known, "user_id", "left")
     firsts = (
         joined.where(F.col("user_id").isNotNull() & F.col("_first").isNull())
