@@ -118,3 +118,22 @@ def merged_dau(stored: DataFrame, first: DataFrame) -> DataFrame:
         first.select(*DAU_COLUMNS, F.lit(1).alias("_origin"))
     )
     return pick_one(candidates, ["mid", "log_date"], [F.col("ts"), F.col("_origin")]).select(*DAU_COLUMNS)
+
+
+def device_retention(dau: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """Per day: active devices, and how many of them are active again ``k`` days later.
+
+    Each offset is an equi-join of the DAU keys with themselves on (mid, day + k);
+    keys are distinct per device and day, so no join key is hot.
+    """
+    keys = dau.select("mid", F.col("log_date").alias("day")).distinct()
+    out = keys
+    for k in offsets:
+        later = keys.select("mid", F.date_sub("day", k).alias("day"), F.lit(True).alias(f"_back_{k}"))
+        out = out.join(later, ["mid", "day"], "left")
+    aggs = [F.count(F.lit(1)).alias("devices")]
+    for k in offsets:
+        aggs.append(F.count_if(F.col(f"_back_{k}").isNotNull()).alias(f"returned_{k}d"))
+    daily = out.groupBy("day").agg(*aggs)
+    rates = [(F.col(f"returned_{k}d") / F.col("devices")).alias(f"rate_{k}d") for k in offsets]
+    return daily.select("day", "devices", *[f"returned_{k}d" for k in offsets], *rates)

@@ -186,3 +186,30 @@ def user_latest(users: DataFrame) -> DataFrame:
     )
     latest = pick_one(keyed, ["id"], [-F.col("change_id"), -F.col("row_no")])
     return latest.select("id", "login_name", "user_level", "birthday", "gender", "change_id")
+
+
+PAYMENT_COLUMNS = ["id", "order_id", "total_amount", "payment_time"]
+
+
+def payments(changes: DataFrame, database: str = SUBSCRIBED_DATABASE) -> DataFrame:
+    """Payment rows from ``payment_info`` inserts, one per payment id (earliest arrival).
+
+    Payments are not published to a topic; they are read from the same entries.
+    """
+    entries = row_filter(changes, database).where(
+        (F.col("table_name") == "payment_info") & (F.col("event_type") == "INSERT")
+    )
+    rows = entries.select("change_id", "arrival_ts", F.posexplode("rows").alias("pos", "row")).where(
+        F.size("row.after") > 0
+    )
+    fields = F.map_from_entries(F.col("row.after"))
+    typed = rows.select(
+        fields.getItem("id").alias("id"),
+        fields.getItem("order_id").alias("order_id"),
+        clean_decimal_text(fields.getItem("total_amount")).cast("double").alias("amount"),
+        F.when(strict_datetime_ok(fields.getItem("payment_time")), fields.getItem("payment_time")).alias("payment_time"),
+        "arrival_ts",
+        "change_id",
+        (F.col("pos") + 1).alias("row_no"),
+    )
+    return pick_one(typed.where(F.col("id").isNotNull()), ["id"], [F.col("arrival_ts"), F.col("change_id"), F.col("row_no")])

@@ -80,3 +80,30 @@ def province_sales(day_orders: DataFrame, provinces: DataFrame) -> DataFrame:
     names = provinces.select(F.col("province_id").alias("_pid"), "name")
     joined = per_province.join(names, F.expr("try_cast(province_id as bigint)") == F.col("_pid"), "left")
     return joined.select("province_id", "name", "orders", "amount")
+
+
+def order_payment_daily(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per creation day: orders, paid orders, paid amount, pay rate and mean minutes to pay.
+
+    Payments are first reduced to one row per order (earliest payment time, exact
+    total), then joined to the orders on id, so a popular day is not a join key.
+    """
+    per_order = payments.groupBy("order_id").agg(
+        F.min("payment_time").alias("paid_at"), money_sum("amount").alias("paid_amount")
+    )
+    joined = orders.join(per_order, orders["id"] == per_order["order_id"], "left")
+    paid = F.col("order_id").isNotNull()
+    minutes = (
+        F.unix_timestamp(F.to_timestamp("paid_at", "yyyy-MM-dd HH:mm:ss"))
+        - F.unix_timestamp(F.to_timestamp("create_time", "yyyy-MM-dd HH:mm:ss"))
+    ) / 60.0
+    daily = joined.groupBy("create_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(paid).alias("paid_orders"),
+        F.coalesce(money_sum(F.when(paid, F.col("paid_amount"))), F.lit(0.0)).alias("paid_amount"),
+        F.avg(F.when(paid, minutes)).alias("avg_minutes_to_pay"),
+    )
+    return daily.select(
+        "create_date", "orders", "paid_orders", "paid_amount",
+        (F.col("paid_orders") / F.col("orders")).alias("pay_rate"), "avg_minutes_to_pay",
+    )

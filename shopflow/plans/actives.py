@@ -90,6 +90,12 @@ def approx_span_devices(spark: SparkSession, root: str) -> DataFrame:
     return actives.approx_span_devices(inputs.startups(spark, root), inputs.events(spark, root))
 
 
+
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day and next-week return of each day's active devices (stored days included)."""
+    first = actives.first_startup(inputs.startups(spark, root))
+    return actives.device_retention(actives.merged_dau(inputs.stored_dau(spark, root), first))
+
 # Reference SQL (DuckDB): each device's first startup of each UTC day.
 FIRST_STARTUP_SQL = """
 WITH s AS (

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators import cdc
 from shopflow.operators import orders as ops
 from shopflow.plans import inputs
 from shopflow.schemas import ORDER_TABLE, USER_STATE
 from shopflow.sources import store
+from shopflow.sources.tables import read_table
 from shopflow.sources.workspace import new_run_dir
 
 ORDER_UPSERT_COLUMNS = [
@@ -73,3 +75,9 @@ def province_sales(spark: SparkSession, root: str, day: str = inputs.REPORT_DATE
     """Orders and amount per province on the report date."""
     day_orders = inputs.orders(spark, root).where(F.col("create_date") == F.lit(day).cast("date"))
     return ops.province_sales(day_orders, inputs.provinces(spark, root))
+
+
+def order_payment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Orders created per day and how many of them were paid, how much and how fast."""
+    payments = cdc.payments(read_table(spark, root, "db_changes"))
+    return ops.order_payment_daily(inputs.orders(spark, root), payments)

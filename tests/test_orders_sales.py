@@ -67,3 +67,30 @@ def test_enrich_search_and_shares(spark):
     assert shares == {"20-29": (1, 100 / 3), "unknown": (2, 200 / 3)}
     page = sales.sale_page(everything, 2, 2, 3).collect()
     assert [(r["pos"], r["total"]) for r in page] == [(3, 3)]
+
+
+def test_order_payment_daily_counts_each_payment_once(spark):
+    pay = {"id": "p1", "order_id": "o1", "total_amount": "10.00", "payment_time": "2024-01-15 09:30:00"}
+    entries = [
+        entry(1, "order_info", "INSERT", [order("o1"), order("o2")], arrival_s=10),
+        entry(2, "payment_info", "INSERT", [pay], arrival_s=20),
+        entry(3, "payment_info", "INSERT", [pay], arrival_s=30),
+    ]
+    ch = changes(spark, entries)
+    got = orders.order_payment_daily(cdc.parse_order(cdc.forward(ch)), cdc.payments(ch)).collect()
+    assert [(r["orders"], r["paid_orders"], r["paid_amount"], r["pay_rate"], r["avg_minutes_to_pay"]) for r in got] == [
+        (2, 1, 10.0, 0.5, 30.0)
+    ]
+
+
+def test_device_retention_next_day_and_week(spark):
+    import datetime as dt
+
+    from shopflow.operators import actives
+
+    day = dt.date(2024, 1, 1)
+    keys = [("a", day), ("a", day + dt.timedelta(days=1)), ("b", day), ("b", day + dt.timedelta(days=7)), ("b", day)]
+    dau = spark.createDataFrame(keys, "mid string, log_date date")
+    got = {r["day"]: (r["devices"], r["returned_1d"], r["returned_7d"]) for r in actives.device_retention(dau).collect()}
+    assert got[day] == (2, 1, 1)
+    assert got[day + dt.timedelta(days=1)] == (1, 0, 0)
