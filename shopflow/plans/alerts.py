@@ -95,3 +95,18 @@ GROUP BY mid, ws
 HAVING count(DISTINCT uid) FILTER (WHERE evid = 'coupon') >= 3
    AND count(*) FILTER (WHERE evid = 'clickItem') = 0
 """
+
+# Reference SQL: one alert per device and minute, the window with the largest ts.
+COUPON_ALERTS_SQL = (
+    "WITH w AS (" + COUPON_ALERT_WINDOWS_SQL + ") "
+    "SELECT mid || '_' || CAST(ts // 60000 AS VARCHAR) AS alert_id, mid, uids, item_ids, events, ts, "
+    "strftime(make_timestamptz(ts * 1000) AT TIME ZONE 'UTC', '%Y%m%d') AS alert_day "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY mid, ts // 60000 ORDER BY ts DESC) AS rn FROM w) WHERE rn = 1"
+)
+
+# Reference SQL: alerts, devices and accounts per alert day.
+ALERT_DAILY_SUMMARY_SQL = (
+    "WITH a AS (" + COUPON_ALERTS_SQL + ") "
+    "SELECT alert_day, count(DISTINCT alert_id) AS alerts, count(DISTINCT mid) AS devices, "
+    "count(DISTINCT u) AS accounts FROM a, unnest(uids) AS t(u) GROUP BY alert_day"
+)
