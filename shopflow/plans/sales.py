@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import cdc, sales
-from shopflow.plans import inputs
+from shopflow.plans import changes, inputs
 from shopflow.schemas import SALE
 from shopflow.sources import store
 from shopflow.sources.workspace import new_run_dir
@@ -83,3 +83,31 @@ def sale_backfill(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "sale_backfill") + "/sales"
     store.replace_partitions(enriched_sales(spark, root, bounded=False), path, ["dt"])
     return store.read_keyed(spark, path, SALE).select(*sales.ENRICHED_COLUMNS)
+
+
+# Reference SQL (DuckDB): lines joined to orders arriving within one hour either way.
+SALE_INTERVAL_JOIN_SQL = (
+    "WITH o AS (" + changes.PARSE_ORDER_SQL + "), d AS (" + changes.PARSE_ORDER_DETAIL_SQL + ") "
+    "SELECT d.id AS order_detail_id, o.id AS order_id, o.order_status, o.create_time, o.user_id, d.sku_id, "
+    "d.sku_name, d.order_price AS sku_price, o.create_date AS dt "
+    "FROM d JOIN o ON d.order_id = o.id "
+    "AND d.arrival_ts BETWEEN o.arrival_ts - INTERVAL 3600 SECOND AND o.arrival_ts + INTERVAL 3600 SECOND"
+)
+
+# Reference SQL: lines that form no sale, with the reason and arrival gap.
+UNMATCHED_ORDER_LINES_SQL = (
+    "WITH o AS (" + changes.PARSE_ORDER_SQL + "), d AS (" + changes.PARSE_ORDER_DETAIL_SQL + ") "
+    "SELECT d.id AS order_detail_id, d.order_id, "
+    "CASE WHEN o.id IS NULL THEN 'no_order' ELSE 'outside_window' END AS reason, "
+    "CASE WHEN o.id IS NOT NULL THEN CAST(trunc((epoch_us(d.arrival_ts) - epoch_us(o.arrival_ts)) / 1000000) AS BIGINT) END AS gap_s "
+    "FROM d LEFT JOIN o ON d.order_id = o.id "
+    "WHERE o.id IS NULL OR NOT (d.arrival_ts BETWEEN o.arrival_ts - INTERVAL 3600 SECOND AND o.arrival_ts + INTERVAL 3600 SECOND)"
+)
+
+# Reference SQL: sales with buyer attributes as of 2024-01-15.
+SALE_USER_ENRICH_SQL = (
+    "WITH s AS (" + SALE_INTERVAL_JOIN_SQL + "), u AS (" + changes.USER_LATEST_SQL + ") "
+    "SELECT s.*, nullif(u.gender, '') AS user_gender, u.user_level, "
+    "CAST(floor(date_diff('day', u.birthday, DATE '2024-01-15') / 365) AS INTEGER) AS user_age "
+    "FROM s LEFT JOIN u ON s.user_id = u.id"
+)
