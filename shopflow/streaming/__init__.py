@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.plans import changes as _changes
 from shopflow.plans import inputs
+from shopflow.plans import sales as _sales
 from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, LOG_FEED, ORDER_TABLE, SALE, USER_STATE, USER_TABLE
 from shopflow.sources import store
 from shopflow.sources.tables import stream_table
@@ -109,3 +111,36 @@ def user_table_job(spark: SparkSession, root: str, max_files_per_trigger: int |
     return store.read_keyed(spark, table, USER_TABLE).select(
         "id", "login_name", "user_level", "birthday", "gender", "change_id"
     )
+
+
+# Reference SQL (DuckDB): the order table after the order job.  Known buyers and
+# null users get '0'; otherwise the user's earliest order by (arrival, creation, id) is '1'.
+ORDER_JOB_SQL = (
+    "WITH p AS (" + _changes.PARSE_ORDER_SQL + "), "
+    "k AS (SELECT DISTINCT user_id FROM ordered_users WHERE if_first_order = '1') "
+    "SELECT p.id, p.user_id, p.province_id, p.order_status, p.consignee_tel, p.total_amount, p.create_time, "
+    "p.create_date, p.create_hour, "
+    "CASE WHEN p.user_id IS NULL OR k.user_id IS NOT NULL THEN '0' "
+    "WHEN row_number() OVER (PARTITION BY p.user_id ORDER BY p.arrival_ts, p.create_time, p.id) = 1 THEN '1' "
+    "ELSE '0' END AS if_first_order "
+    "FROM p LEFT JOIN k ON p.user_id = k.user_id"
+)
+
+# Reference SQL: the sale table after the sale job; buyer fields from the newest user
+# message that had arrived when the later of the order and the line arrived.
+SALE_DETAIL_JOB_SQL = (
+    "WITH s AS (" + _sales.SALE_INTERVAL_JOIN_SQL.replace(
+        "SELECT d.id AS order_detail_id", "SELECT greatest(o.arrival_ts, d.arrival_ts) AS formed, d.id AS order_detail_id"
+    ) + "), "
+    "m AS (SELECT change_id, u.ordinality AS row_no, arrival_ts, map_from_entries(u.r.after) AS f "
+    "FROM db_changes, unnest(rows) WITH ORDINALITY AS u(r, ordinality) "
+    "WHERE database = 'shopdb' AND entry_type = 'ROWDATA' AND len(rows) > 0 AND table_name = 'user_info' "
+    "AND event_type IN ('INSERT', 'UPDATE') AND len(u.r.after) > 0), "
+    "h AS (SELECT s.order_detail_id, m.f, row_number() OVER (PARTITION BY s.order_detail_id "
+    "ORDER BY m.change_id DESC, m.row_no DESC) AS rn FROM s JOIN m ON m.f['id'] = s.user_id AND m.arrival_ts <= s.formed) "
+    "SELECT s.order_detail_id, s.order_id, s.order_status, s.create_time, s.user_id, s.sku_id, s.sku_name, "
+    "s.sku_price, s.dt, nullif(h.f['gender'], '') AS user_gender, h.f['user_level'] AS user_level, "
+    "CAST(floor(date_diff('day', CASE WHEN regexp_full_match(h.f['birthday'], '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(h.f['birthday'], '%Y-%m-%d') AS DATE) END, DATE '2024-01-15') / 365) AS INTEGER) AS user_age "
+    "FROM s LEFT JOIN h ON h.order_detail_id = s.order_detail_id AND h.rn = 1"
+)

@@ -82,3 +82,11 @@ def test_sale_job_matches_interval_join(spark, split_root):
 
     expected = sales.sale_interval_join(inputs.orders(spark, split_root), inputs.details(spark, split_root))
     assert rows(got.select(*sales.SALE_COLUMNS).collect()) == rows(expected.collect())
+
+
+@pytest.mark.parametrize("name", ["order_job", "sale_detail_job"])
+def test_jobs_match_reference_sql(spark, medium, name):
+    from tests.oracle import assert_same, duck
+
+    sql = {"order_job": streaming.ORDER_JOB_SQL, "sale_detail_job": streaming.SALE_DETAIL_JOB_SQL}[name]
+    assert assert_same(getattr(streaming, name)(spark, medium), duck(medium), sql) > 0
