@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import actives
-from shopflow.plans import inputs
+from shopflow.plans import inputs, intake
 from shopflow.schemas import DAU, DAU_COLUMNS
 from shopflow.sources import store
 from shopflow.sources.workspace import new_run_dir
@@ -138,3 +138,35 @@ SELECT mid, log_date,
 FROM e WHERE mid IS NOT NULL
 GROUP BY mid, log_date
 """
+
+# Reference SQL: the DAU table after merging first startups into the stored rows.
+DAU_UPSERT_SQL = (
+    "WITH f AS (" + FIRST_STARTUP_SQL + "), c AS ("
+    "SELECT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts, 0 AS o FROM dau_stored "
+    "UNION ALL SELECT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts, 1 FROM f) "
+    "SELECT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY ts, o) AS rn FROM c) WHERE rn = 1"
+)
+
+# Reference SQL: startups per day before and after dropping stored devices.
+DEDUP_COUNTS_SQL = (
+    "WITH s AS (" + intake.PARSE_STARTUP_SQL + "), st AS (SELECT DISTINCT mid, log_date FROM dau_stored) "
+    "SELECT s.log_date, count(*) AS before, count(*) FILTER (WHERE st.mid IS NULL) AS after, "
+    "count(DISTINCT s.mid) FILTER (WHERE st.mid IS NULL) AS new_devices "
+    "FROM s LEFT JOIN st ON s.mid = st.mid AND s.log_date = st.log_date WHERE s.mid IS NOT NULL GROUP BY s.log_date"
+)
+
+# Reference SQL: daily actives per segment.
+SEGMENT_ACTIVES_SQL = (
+    "WITH f AS (" + FIRST_STARTUP_SQL + ") "
+    "SELECT log_date, area, os, ch, vs, count(*) AS devices FROM f GROUP BY ALL"
+)
+
+# Reference SQL: devices with three or more accounts in a day.
+SHARED_DEVICES_SQL = (
+    "WITH s AS (" + intake.PARSE_STARTUP_SQL + "), e AS (" + intake.PARSE_EVENT_SQL + "), "
+    "l AS (SELECT log_date, mid, uid, false AS c FROM s "
+    "UNION ALL SELECT log_date, mid, uid, coalesce(evid = 'coupon', false) FROM e) "
+    "SELECT log_date, mid, count(DISTINCT uid) AS accounts, count(DISTINCT uid) FILTER (WHERE c) AS coupon_accounts "
+    "FROM l WHERE mid IS NOT NULL AND uid IS NOT NULL GROUP BY ALL HAVING count(DISTINCT uid) >= 3"
+)

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import money_sum
 from shopflow.operators import alerts, monitoring, reports
+from shopflow.plans import alerts as _alerts
+from shopflow.plans import changes as _changes
 from shopflow.plans import inputs
+from shopflow.plans import intake as _intake
+from shopflow.plans import orders as _orders
 from shopflow.plans.orders import flagged_orders
 from shopflow.sources.tables import read_table
 
@@ -100,3 +104,21 @@ SELECT topic, day, count(*) AS messages,
        CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lag_s
 FROM d GROUP BY topic, day
 """
+
+# Reference SQL: one row of headline figures per day of the feed.
+DAILY_KPIS_SQL = (
+    "WITH s AS (" + _intake.PARSE_STARTUP_SQL + "), "
+    "days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-01-31', INTERVAL 1 DAY) AS t(d)), "
+    "dau AS (SELECT log_date AS day, count(DISTINCT mid) AS dau FROM s WHERE mid IS NOT NULL GROUP BY 1), "
+    "h AS (SELECT mid, log_date FROM dau_stored UNION ALL SELECT mid, log_date FROM s WHERE mid IS NOT NULL), "
+    "nm AS (SELECT d AS day, count(*) AS new_mid FROM (SELECT mid, min(log_date) AS d FROM h GROUP BY mid) GROUP BY d), "
+    "lk AS (" + _orders.USER_STATE_LOOKUP_SQL + "), p AS (" + _changes.PARSE_ORDER_SQL + "), "
+    "o AS (SELECT p.create_date AS day, count(*) AS orders, "
+    "CAST(sum(CAST(p.total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS amount, "
+    "count(*) FILTER (WHERE lk.if_first_order = '1') AS first_orders FROM p JOIN lk ON lk.id = p.id GROUP BY 1), "
+    "a AS (SELECT CAST(strptime(alert_day, '%Y%m%d') AS DATE) AS day, count(*) AS alerts "
+    "FROM (" + _alerts.COUPON_ALERTS_SQL + ") GROUP BY 1) "
+    "SELECT days.day, coalesce(dau, 0) AS dau, coalesce(new_mid, 0) AS new_mid, coalesce(orders, 0) AS orders, "
+    "coalesce(amount, 0.0) AS amount, coalesce(first_orders, 0) AS first_orders, coalesce(alerts, 0) AS alerts "
+    "FROM days LEFT JOIN dau USING (day) LEFT JOIN nm USING (day) LEFT JOIN o USING (day) LEFT JOIN a USING (day)"
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import cdc
 from shopflow.operators import orders as ops
-from shopflow.plans import inputs
+from shopflow.plans import changes, inputs
 from shopflow.schemas import ORDER_TABLE, USER_STATE
 from shopflow.sources import store
 from shopflow.sources.tables import read_table
@@ -81,3 +81,22 @@ def order_payment_daily(spark: SparkSession, root: str) -> DataFrame:
     """Orders created per day and how many of them were paid, how much and how fast."""
     payments = cdc.payments(read_table(spark, root, "db_changes"))
     return ops.order_payment_daily(inputs.orders(spark, root), payments)
+
+
+# Reference SQL (DuckDB): first-order flags after consulting the stored state.
+USER_STATE_LOOKUP_SQL = (
+    "WITH f AS (" + changes.FIRST_ORDER_FLAG_SQL + "), "
+    "k AS (SELECT user_id, any_value(first_order_id) AS fo FROM ordered_users WHERE if_first_order = '1' GROUP BY user_id) "
+    "SELECT f.id, f.user_id, k.user_id IS NOT NULL AS known, "
+    "CASE WHEN k.user_id IS NOT NULL AND f.id = k.fo THEN '1' WHEN k.user_id IS NOT NULL THEN '0' "
+    "ELSE f.if_first_order END AS if_first_order FROM f LEFT JOIN k ON f.user_id = k.user_id"
+)
+
+# Reference SQL: orders and amount per province on 2024-01-15.
+PROVINCE_SALES_SQL = (
+    "WITH p AS (" + changes.PARSE_ORDER_SQL + ") "
+    "SELECT p.province_id, pr.name, count(*) AS orders, "
+    "CAST(sum(CAST(p.total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS amount "
+    "FROM p LEFT JOIN provinces AS pr ON TRY_CAST(p.province_id AS BIGINT) = pr.province_id "
+    "WHERE p.create_date = DATE '2024-01-15' GROUP BY p.province_id, pr.name"
+)

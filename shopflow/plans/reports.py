@@ -11,6 +11,7 @@ from shopflow.functions import money_sum
 from shopflow.operators import actives, reports
 from shopflow.plans import actives as _actives
 from shopflow.plans import changes as _changes
+from shopflow.plans import intake as _intake
 from shopflow.plans import inputs
 from shopflow.schemas import HOURLY_REPORT
 from shopflow.sources import store
@@ -141,3 +142,26 @@ HOURLY_VS_YESTERDAY_DAU_SQL = (
     "count(*) FILTER (WHERE f.log_date = DATE '2024-01-14') AS yesterday "
     "FROM h LEFT JOIN f ON f.log_hour = h.hour GROUP BY h.hour"
 )
+
+# Reference SQL: devices first seen on 2024-01-15 over stored and new rows.
+NEW_DEVICES_SQL = (
+    "WITH s AS (" + _intake.PARSE_STARTUP_SQL + "), "
+    "h AS (SELECT mid, log_date FROM dau_stored UNION ALL SELECT mid, log_date FROM s WHERE mid IS NOT NULL) "
+    "SELECT count(*) AS new_mid FROM (SELECT mid, min(log_date) AS d FROM h GROUP BY mid) WHERE d = DATE '2024-01-15'"
+)
+
+# Reference SQL: order amount by creation hour on 2024-01-15.
+ORDER_AMOUNT_HOURLY_SQL = (
+    "WITH p AS (" + _changes.PARSE_ORDER_SQL + ") "
+    "SELECT create_hour, CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS amount "
+    "FROM p WHERE create_date = DATE '2024-01-15' GROUP BY create_hour"
+)
+
+# Reference SQL: hourly order amount on 2024-01-15 against the day before.
+HOURLY_VS_YESTERDAY_ORDERS_SQL = (
+    "WITH p AS (" + _changes.PARSE_ORDER_SQL + "), h AS (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS hour "
+    "FROM range(24) AS t(i)) "
+    "SELECT h.hour, coalesce(CAST(sum(CAST(p.total_amount AS DECIMAL(18, 2))) FILTER (WHERE p.create_date = DATE '2024-01-15') AS DOUBLE), 0.0) AS today, "
+    "coalesce(CAST(sum(CAST(p.total_amount AS DECIMAL(18, 2))) FILTER (WHERE p.create_date = DATE '2024-01-14') AS DOUBLE), 0.0) AS yesterday "
+    "FROM h LEFT JOIN p ON p.create_hour = h.hour GROUP BY h.hour"
+)
