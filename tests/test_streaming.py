@@ -90,3 +90,43 @@ def test_jobs_match_reference_sql(spark, medium, name):
 
     sql = {"order_job": streaming.ORDER_JOB_SQL, "sale_detail_job": streaming.SALE_DETAIL_JOB_SQL}[name]
     assert assert_same(getattr(streaming, name)(spark, medium), duck(medium), sql) > 0
+
+
+def _snapshot(spark, path, schema=None):
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return rows(reader.parquet(path).drop("batch").collect())
+
+
+def _forget_last_commit(checkpoint):
+    import os
+
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_intake_batch_replay_changes_nothing(spark, split_root, scratch_dir):
+    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    run_to_end(jobs.start_log_intake(stream_table(spark, split_root, "log_feed", 1), out, checkpoint))
+    before = (_snapshot(spark, f"{out}/topics"), _snapshot(spark, f"{out}/rejects"))
+    replayed = _forget_last_commit(checkpoint)
+    run_to_end(jobs.start_log_intake(stream_table(spark, split_root, "log_feed", 1), out, checkpoint))
+    after = (_snapshot(spark, f"{out}/topics"), _snapshot(spark, f"{out}/rejects"))
+    assert replayed >= 1 and before == after
+
+
+def test_order_batch_replay_changes_nothing(spark, split_root, scratch_dir):
+    from shopflow.schemas import ORDER_TABLE, USER_STATE
+
+    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    run_to_end(jobs.start_orders(stream_table(spark, split_root, "db_changes", 1), out, checkpoint))
+    before = (_snapshot(spark, f"{out}/orders", ORDER_TABLE), _snapshot(spark, f"{out}/state", USER_STATE))
+    _forget_last_commit(checkpoint)
+    run_to_end(jobs.start_orders(stream_table(spark, split_root, "db_changes", 1), out, checkpoint))
+    after = (_snapshot(spark, f"{out}/orders", ORDER_TABLE), _snapshot(spark, f"{out}/state", USER_STATE))
+    assert len(before[0]) > 0 and before[0] == after[0]
+    assert [r[:3] for r in before[1]] == [r[:3] for r in after[1]]
