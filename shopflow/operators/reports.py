@@ -108,9 +108,9 @@ def realtime_total(dau: DataFrame, new_mid: DataFrame, amount: DataFrame) -> Dat
     )
 
 
-def hour_map(hourly: DataFrame, hour_col: str, value_col: str) -> Column:
-    """Aggregate folding (hour, value) rows into a map sorted by hour."""
-    entry = F.struct(F.col(hour_col).alias("key"), F.col(value_col).cast("double").alias("value"))
+def hour_map(day: _dt.date) -> Column:
+    """Aggregate folding the (hour, value) rows of one day into a map sorted by hour."""
+    entry = F.when(F.col("day") == F.lit(day), F.struct(F.col("hour").alias("key"), F.col("value")))
     return F.map_from_entries(F.array_sort(F.collect_list(entry)))
 
 
@@ -136,12 +136,8 @@ def hour_map_report(
     )
     hourly = dau.unionByName(amount).where(F.col("metric").isin(*metrics))
 
-    def folded(on: _dt.date) -> Column:
-        entry = F.when(F.col("day") == F.lit(on), F.struct(F.col("hour").alias("key"), F.col("value")))
-        return F.map_from_entries(F.array_sort(F.collect_list(entry)))
-
     known = hourly.sparkSession.createDataFrame([(m,) for m in metrics if m in ("dau", "order_amount")], "metric string")
-    maps = hourly.groupBy("metric").agg(folded(d).alias("today"), folded(y).alias("yesterday"))
+    maps = hourly.groupBy("metric").agg(hour_map(d).alias("today"), hour_map(y).alias("yesterday"))
     empty = F.create_map().cast("map<string,double>")
     return known.join(maps, "metric", "left").select(
         "metric", F.coalesce("today", empty).alias("today"), F.coalesce("yesterday", empty).alias("yesterday")
