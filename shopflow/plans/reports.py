@@ -165,3 +165,29 @@ HOURLY_VS_YESTERDAY_ORDERS_SQL = (
     "coalesce(CAST(sum(CAST(p.total_amount AS DECIMAL(18, 2))) FILTER (WHERE p.create_date = DATE '2024-01-14') AS DOUBLE), 0.0) AS yesterday "
     "FROM h LEFT JOIN p ON p.create_hour = h.hour GROUP BY h.hour"
 )
+
+# Reference SQL: active devices on 2024-01-15.
+DAU_TOTAL_SQL = (
+    "WITH f AS (" + _actives.FIRST_STARTUP_SQL + ") SELECT count(*) AS dau FROM f WHERE log_date = DATE '2024-01-15'"
+)
+
+# Reference SQL: all 24 hours of active devices on 2024-01-15.
+DAU_HOURLY_FILLED_SQL = (
+    "WITH f AS (" + _actives.FIRST_STARTUP_SQL + "), h AS (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS log_hour "
+    "FROM range(24) AS t(i)) SELECT h.log_hour, count(f.mid) AS devices FROM h "
+    "LEFT JOIN f ON f.log_hour = h.log_hour AND f.log_date = DATE '2024-01-15' GROUP BY h.log_hour"
+)
+
+# Reference SQL: the precomputed hourly report rows of both metrics.
+HOURLY_REPORT_TABLE_SQL = (
+    "WITH m AS (" + _actives.DAU_UPSERT_SQL + "), p AS (" + _changes.PARSE_ORDER_SQL + "), "
+    "g AS (SELECT CAST(d AS DATE) AS day, lpad(CAST(i AS VARCHAR), 2, '0') AS hour "
+    "FROM range(DATE '2024-01-01', DATE '2024-01-31', INTERVAL 1 DAY) AS t(d), range(24) AS s(i)), "
+    "v AS (SELECT 'dau' AS metric, log_date AS day, log_hour AS hour, CAST(count(*) AS DOUBLE) AS value FROM m GROUP BY ALL "
+    "UNION ALL SELECT 'order_amount', create_date, create_hour, CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) "
+    "FROM p GROUP BY ALL), "
+    "k AS (SELECT * FROM (VALUES ('dau'), ('order_amount')) AS t(metric)) "
+    "SELECT k.metric, g.day, g.hour, coalesce(a.value, 0.0) AS value, coalesce(b.value, 0.0) AS yesterday_value "
+    "FROM k, g LEFT JOIN v AS a ON a.metric = k.metric AND a.day = g.day AND a.hour = g.hour "
+    "LEFT JOIN v AS b ON b.metric = k.metric AND b.day = g.day - INTERVAL 1 DAY AND b.hour = g.hour"
+)

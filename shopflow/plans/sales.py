@@ -111,3 +111,43 @@ SALE_USER_ENRICH_SQL = (
     "CAST(floor(date_diff('day', u.birthday, DATE '2024-01-15') / 365) AS INTEGER) AS user_age "
     "FROM s LEFT JOIN u ON s.user_id = u.id"
 )
+
+# Reference SQL: one day's enriched sales whose name holds the keyword 'widget'.
+SALE_SEARCH_SQL = (
+    "WITH e AS (" + SALE_USER_ENRICH_SQL + ") "
+    "SELECT order_detail_id, order_id, create_time, user_id, sku_id, sku_name, sku_price, dt, user_gender, "
+    "user_level, user_age FROM e WHERE dt = DATE '2024-01-15' AND contains(lower(sku_name), 'widget')"
+)
+
+# Reference SQL: gender split of the search result.
+SALE_GENDER_SHARE_SQL = (
+    "WITH m AS (" + SALE_SEARCH_SQL + ") "
+    "SELECT coalesce(user_gender, 'unknown') AS gender, count(*) AS lines, "
+    "100.0 * count(*) / sum(count(*)) OVER () AS pct FROM m GROUP BY 1"
+)
+
+# Reference SQL: age-band split of the search result.
+SALE_AGE_SHARE_SQL = (
+    "WITH m AS (" + SALE_SEARCH_SQL + ") "
+    "SELECT CASE WHEN user_age IS NULL THEN 'unknown' WHEN user_age < 20 THEN '<20' WHEN user_age < 30 THEN '20-29' "
+    "ELSE '>=30' END AS band, count(*) AS lines, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM m GROUP BY 1"
+)
+
+# Reference SQL: sale lines and revenue per product and day.
+SKU_DAILY_SALES_SQL = (
+    "WITH s AS (" + SALE_INTERVAL_JOIN_SQL + ") "
+    "SELECT dt, sku_id, max(sku_name) AS sku_name, count(*) AS lines, "
+    "coalesce(CAST(sum(CAST(sku_price AS DECIMAL(18, 2))) AS DOUBLE), 0.0) AS revenue FROM s GROUP BY dt, sku_id"
+)
+
+# Reference SQL: orders and lines paired on order id, both sides kept.
+ORDER_DETAIL_OUTER_SQL = (
+    "WITH o AS (" + changes.PARSE_ORDER_SQL + "), d AS (" + changes.PARSE_ORDER_DETAIL_SQL + ") "
+    "SELECT coalesce(o.id, d.order_id) AS order_id, d.id AS order_detail_id, o.id IS NOT NULL AS has_order, "
+    "d.id IS NOT NULL AS has_line FROM o FULL OUTER JOIN d ON d.order_id = o.id"
+)
+
+# Reference SQL: the sale table rebuilt without an arrival bound.
+SALE_BACKFILL_SQL = SALE_USER_ENRICH_SQL.replace(
+    "AND d.arrival_ts BETWEEN o.arrival_ts - INTERVAL 3600 SECOND AND o.arrival_ts + INTERVAL 3600 SECOND", ""
+)
