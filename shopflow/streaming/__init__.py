@@ -9,6 +9,10 @@ call the ``start_*`` functions of :mod:`shopflow.streaming.jobs` with
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +21,39 @@ from shopflow.plans import inputs
 from shopflow.plans import sales as _sales
 from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, LOG_FEED, ORDER_TABLE, SALE, USER_STATE, USER_TABLE
 from shopflow.sources import store
-from shopflow.sources.tables import stream_table
+from shopflow.sources.tables import stream_table, table_path
 from shopflow.sources.workspace import new_run_dir
 from shopflow.streaming import jobs
 from shopflow.streaming.runner import REPLAY_TRIGGER, run_to_end
 
+# Input bytes per state partition of a replay.
+BYTES_PER_STATE_PARTITION = 128 << 20
+
+
+@contextmanager
+def replay_partitions(spark: SparkSession, root: str, *tables: str) -> Iterator[int]:
+    """Size the shuffle and state partitions of a replay to its input, then restore the setting.
+
+    A streaming query fixes its state partition count when its checkpoint is
+    created; a replay starts a fresh checkpoint, so it can follow the input size
+    (at least one partition per core) instead of a session-wide default.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    size = 0
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        size += path.getFileSystem(conf).getContentSummary(path).getLength()
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_STATE_PARTITION))
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield partitions
+    finally:
+        spark.conf.set(key, previous)
+
+
 TOPIC_SCHEMA_LOGS = "log_offset bigint, value string, log_date date, topic string, batch long"
 TOPIC_SCHEMA_CHANGES = "change_id bigint, row_no int, value string, arrival_ts timestamp, topic string, batch long"
 
@@ -29,7 +61,8 @@ TOPIC_SCHEMA_CHANGES = "change_id bigint, row_no int, value string, arrival_ts t
 def log_intake(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the log feed through the intake job; return the published messages."""
     run = new_run_dir(spark, "log_intake")
-    run_to_end(jobs.start_log_intake(stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
+    with replay_partitions(spark, root, "log_feed"):
+        run_to_end(jobs.start_log_intake(stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
     topics = spark.read.schema(TOPIC_SCHEMA_LOGS).parquet(f"{run}/out/topics")
     return topics.select("log_offset", "topic", "value", "log_date")
 
@@ -37,7 +70,8 @@ def log_intake(spark: SparkSession, root: str, max_files_per_trigger: int | None
 def cdc_forward(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the change feed through the forwarding job; return the published messages."""
     run = new_run_dir(spark, "cdc_forward")
-    run_to_end(jobs.start_cdc_forward(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
+    with replay_partitions(spark, root, "db_changes"):
+        run_to_end(jobs.start_cdc_forward(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
     topics = spark.read.schema(TOPIC_SCHEMA_CHANGES).parquet(f"{run}/out/topics")
     return topics.select("change_id", "row_no", "topic", "value", "arrival_ts")
 
@@ -47,7 +81,8 @@ def dau_job(spark: SparkSession, root: str, max_files_per_trigger: int | None =
     run = new_run_dir(spark, "dau_job")
     table = f"{run}/dau"
     store.merge_into(spark, table, inputs.stored_dau(spark, root), DAU, ["mid", "log_date"], ["log_date"], [F.col("ts")])
-    run_to_end(jobs.start_dau(stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True), table, f"{run}/checkpoint"))
+    with replay_partitions(spark, root, "log_feed"):
+        run_to_end(jobs.start_dau(stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True), table, f"{run}/checkpoint"))
     return store.read_keyed(spark, table, DAU).select(*DAU_COLUMNS)
 
 
@@ -64,7 +99,8 @@ def order_job(spark: SparkSession, root: str, max_files_per_trigger: int | None
     run = new_run_dir(spark, "order_job")
     seed = inputs.ordered_users(spark, root).withColumn("bucket", state_bucket(F.col("user_id")))
     store.merge_into(spark, f"{run}/out/state", seed, USER_STATE, ["user_id"], ["bucket"], [])
-    run_to_end(jobs.start_orders(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
+    with replay_partitions(spark, root, "db_changes"):
+        run_to_end(jobs.start_orders(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
     return store.read_keyed(spark, f"{run}/out/orders", ORDER_TABLE).select(*ORDER_JOB_COLUMNS)
 
 
@@ -83,9 +119,11 @@ def coupon_alert_job(spark: SparkSession, root: str, max_files_per_trigger: int
     def feed() -> DataFrame:
         return stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True).unionByName(spark.readStream.schema(LOG_FEED).parquet(control))
 
-    run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
+    with replay_partitions(spark, root, "log_feed"):
+        run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
     jobs.flush_row(spark).write.mode("append").parquet(control)
-    run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
+    with replay_partitions(spark, root, "log_feed"):
+        run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
     return store.read_keyed(spark, table, ALERT).select(*ALERT.fieldNames())
 
 
@@ -95,11 +133,13 @@ def sale_detail_job(
     """Replay the change feed through the user-history and sale jobs; return the sale table."""
     run = new_run_dir(spark, "sale_detail_job")
     out = f"{run}/out"
-    run_to_end(jobs.start_user_history(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{out}/user_history", f"{run}/cp_users"))
+    with replay_partitions(spark, root, "db_changes"):
+        run_to_end(jobs.start_user_history(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{out}/user_history", f"{run}/cp_users"))
     # Not spread: within a micro-batch the join's deduplication keeps the first copy
     # it meets, which is then the earliest arrival of a redelivered order or line.
     sales_stream = stream_table(spark, root, "db_changes", max_files_per_trigger)
-    run_to_end(jobs.start_sales(sales_stream, out, f"{run}/cp_sales", as_of))
+    with replay_partitions(spark, root, "db_changes"):
+        run_to_end(jobs.start_sales(sales_stream, out, f"{run}/cp_sales", as_of))
     return store.read_keyed(spark, f"{out}/sales", SALE).select(*SALE.fieldNames())
 
 
@@ -107,7 +147,8 @@ def user_table_job(spark: SparkSession, root: str, max_files_per_trigger: int |
     """Replay the change feed through the user-table job."""
     run = new_run_dir(spark, "user_table_job")
     table = f"{run}/users"
-    run_to_end(jobs.start_user_table(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), table, f"{run}/checkpoint"))
+    with replay_partitions(spark, root, "db_changes"):
+        run_to_end(jobs.start_user_table(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), table, f"{run}/checkpoint"))
     return store.read_keyed(spark, table, USER_TABLE).select(
         "id", "login_name", "user_level", "birthday", "gender", "change_id"
     )
