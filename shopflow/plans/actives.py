@@ -170,3 +170,18 @@ SHARED_DEVICES_SQL = (
     "SELECT log_date, mid, count(DISTINCT uid) AS accounts, count(DISTINCT uid) FILTER (WHERE c) AS coupon_accounts "
     "FROM l WHERE mid IS NOT NULL AND uid IS NOT NULL GROUP BY ALL HAVING count(DISTINCT uid) >= 3"
 )
+
+# Reference SQL: startups whose device is not stored for that day.
+UNSEEN_DEVICES_SQL = (
+    "WITH s AS (" + intake.PARSE_STARTUP_SQL + ") "
+    "SELECT log_offset, mid, log_date, ts FROM s WHERE mid IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM dau_stored AS d WHERE d.mid = s.mid AND d.log_date = s.log_date)"
+)
+
+# Reference SQL: the DAU table rebuilt for the days in the feed.
+DAU_BACKFILL_SQL = (
+    "WITH f AS (" + FIRST_STARTUP_SQL + ") "
+    "SELECT * FROM f UNION ALL "
+    "SELECT DISTINCT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts FROM dau_stored "
+    "WHERE log_date NOT IN (SELECT log_date FROM f)"
+)

@@ -110,3 +110,16 @@ ALERT_DAILY_SUMMARY_SQL = (
     "SELECT alert_day, count(DISTINCT alert_id) AS alerts, count(DISTINCT mid) AS devices, "
     "count(DISTINCT u) AS accounts FROM a, unnest(uids) AS t(u) GROUP BY alert_day"
 )
+
+# Reference SQL: the alert table after all writes equals the alerts.
+ALERT_UPSERT_SQL = COUPON_ALERTS_SQL
+
+# Reference SQL: the alerts of 2024-01-15.
+ALERT_HISTORY_SQL = "SELECT * FROM (" + COUPON_ALERTS_SQL + ") WHERE alert_day = '20240115'"
+
+# Reference SQL: accounts named in alerts.
+COUPON_ABUSE_ACCOUNTS_SQL = (
+    "WITH a AS (" + COUPON_ALERTS_SQL + ") "
+    "SELECT u AS uid, count(*) AS alerts, count(DISTINCT mid) AS devices, min(ts) AS first_ts, max(ts) AS last_ts "
+    "FROM a, unnest(uids) AS t(u) GROUP BY u"
+)

@@ -100,3 +100,27 @@ PROVINCE_SALES_SQL = (
     "FROM p LEFT JOIN provinces AS pr ON TRY_CAST(p.province_id AS BIGINT) = pr.province_id "
     "WHERE p.create_date = DATE '2024-01-15' GROUP BY p.province_id, pr.name"
 )
+
+# Reference SQL: first orders per creation day and province.
+FIRST_ORDER_DAILY_SQL = (
+    "WITH lk AS (" + USER_STATE_LOOKUP_SQL + "), p AS (" + changes.PARSE_ORDER_SQL + ") "
+    "SELECT p.create_date, p.province_id, count(*) AS orders, "
+    "count(*) FILTER (WHERE lk.if_first_order = '1') AS first_orders, "
+    "coalesce(CAST(sum(CAST(p.total_amount AS DECIMAL(18, 2))) FILTER (WHERE lk.if_first_order = '1') AS DOUBLE), 0.0) "
+    "AS first_amount FROM p JOIN lk ON lk.id = p.id GROUP BY p.create_date, p.province_id"
+)
+
+# Reference SQL: the order table after upserting every parsed order.
+ORDER_UPSERT_SQL = (
+    "WITH lk AS (" + USER_STATE_LOOKUP_SQL + "), p AS (" + changes.PARSE_ORDER_SQL + ") "
+    "SELECT p.id, p.user_id, p.consignee_tel, p.total_amount, p.create_time, p.create_date, p.create_hour, "
+    "lk.if_first_order FROM p JOIN lk ON lk.id = p.id"
+)
+
+# Reference SQL: stored state plus one row per new first buyer.
+USER_STATE_UPSERT_SQL = (
+    "WITH lk AS (" + USER_STATE_LOOKUP_SQL + ") "
+    "SELECT user_id, if_first_order, first_order_id FROM ordered_users UNION ALL "
+    "SELECT user_id, '1', id FROM lk WHERE if_first_order = '1' AND user_id IS NOT NULL "
+    "AND user_id NOT IN (SELECT user_id FROM ordered_users)"
+)

@@ -191,3 +191,10 @@ HOURLY_REPORT_TABLE_SQL = (
     "FROM k, g LEFT JOIN v AS a ON a.metric = k.metric AND a.day = g.day AND a.hour = g.hour "
     "LEFT JOIN v AS b ON b.metric = k.metric AND b.day = g.day - INTERVAL 1 DAY AND b.hour = g.hour"
 )
+
+# Reference SQL: the three headline figures of 2024-01-15.
+REALTIME_TOTAL_SQL = (
+    "SELECT 1 AS pos, 'dau' AS id, 'daily active devices' AS name, CAST(dau AS DOUBLE) AS value FROM (" + DAU_TOTAL_SQL + ") "
+    "UNION ALL SELECT 2, 'new_mid', 'new devices', CAST(new_mid AS DOUBLE) FROM (" + NEW_DEVICES_SQL + ") "
+    "UNION ALL SELECT 3, 'order_amount', 'order amount', amount FROM (" + ORDER_AMOUNT_TOTAL_SQL + ")"
+)

@@ -151,3 +151,13 @@ ORDER_DETAIL_OUTER_SQL = (
 SALE_BACKFILL_SQL = SALE_USER_ENRICH_SQL.replace(
     "AND d.arrival_ts BETWEEN o.arrival_ts - INTERVAL 3600 SECOND AND o.arrival_ts + INTERVAL 3600 SECOND", ""
 )
+
+# Reference SQL: the second page of 20 search matches, with the total.
+SALE_PAGE_SQL = (
+    "WITH m AS (" + SALE_SEARCH_SQL + "), n AS (SELECT *, row_number() OVER (ORDER BY create_time, order_detail_id) "
+    "AS pos, count(*) OVER () AS total FROM m) "
+    "SELECT pos, order_detail_id, create_time, sku_name, sku_price, total FROM n WHERE pos BETWEEN 21 AND 40"
+)
+
+# Reference SQL: the first hundred sales by line id.
+SALE_PREVIEW_SQL = "SELECT * FROM (" + SALE_INTERVAL_JOIN_SQL + ") ORDER BY order_detail_id LIMIT 100"
