@@ -185,3 +185,12 @@ DAU_BACKFILL_SQL = (
     "SELECT DISTINCT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts FROM dau_stored "
     "WHERE log_date NOT IN (SELECT log_date FROM f)"
 )
+
+# Reference SQL: next-day and next-week return of each day's active devices.
+DEVICE_RETENTION_SQL = (
+    "WITH k AS (SELECT DISTINCT mid, log_date AS day FROM (" + DAU_UPSERT_SQL + ")) "
+    "SELECT a.day, count(*) AS devices, count(b.mid) AS returned_1d, count(c.mid) AS returned_7d, "
+    "count(b.mid) / count(*) AS rate_1d, count(c.mid) / count(*) AS rate_7d FROM k AS a "
+    "LEFT JOIN k AS b ON b.mid = a.mid AND b.day = a.day + 1 "
+    "LEFT JOIN k AS c ON c.mid = a.mid AND c.day = a.day + 7 GROUP BY a.day"
+)

@@ -100,3 +100,11 @@ FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM log_feed) AS
 WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR'
   AND json_extract_string(j, '$.type') <> 'startup'
 """
+
+# Reference SQL: archived lines per UTC receive date.
+LOG_ARCHIVE_SQL = """
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS log_date, count(*) AS lines
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM log_feed) AS feed
+WHERE json_type(j) = 'OBJECT'
+GROUP BY 1
+"""

@@ -124,3 +124,22 @@ USER_STATE_UPSERT_SQL = (
     "SELECT user_id, '1', id FROM lk WHERE if_first_order = '1' AND user_id IS NOT NULL "
     "AND user_id NOT IN (SELECT user_id FROM ordered_users)"
 )
+
+# Reference SQL: paid orders per creation day.
+ORDER_PAYMENT_DAILY_SQL = (
+    "WITH p AS (" + changes.PARSE_ORDER_SQL + "), "
+    "pay AS (SELECT change_id, u.ordinality AS row_no, arrival_ts, map_from_entries(u.r.after) AS f "
+    "FROM db_changes, unnest(rows) WITH ORDINALITY AS u(r, ordinality) "
+    "WHERE database = 'shopdb' AND entry_type = 'ROWDATA' AND len(rows) > 0 AND table_name = 'payment_info' "
+    "AND event_type = 'INSERT' AND len(u.r.after) > 0), "
+    "one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY f['id'] ORDER BY arrival_ts, change_id, row_no) "
+    "AS rn FROM pay WHERE f['id'] IS NOT NULL) WHERE rn = 1), "
+    "po AS (SELECT f['order_id'] AS order_id, min(CASE WHEN regexp_full_match(f['payment_time'], "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(f['payment_time'], '%Y-%m-%d %H:%M:%S') END) AS paid_at, "
+    "sum(CAST(CASE WHEN regexp_full_match(trim(f['total_amount'], E' \\t\\n\\r'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    "THEN trim(f['total_amount'], E' \\t\\n\\r') END AS DECIMAL(18, 2))) AS paid_amount FROM one GROUP BY 1) "
+    "SELECT p.create_date, count(*) AS orders, count(po.order_id) AS paid_orders, "
+    "coalesce(CAST(sum(po.paid_amount) AS DOUBLE), 0.0) AS paid_amount, count(po.order_id) / count(*) AS pay_rate, "
+    "avg(CASE WHEN po.order_id IS NOT NULL THEN (epoch(po.paid_at) - epoch(strptime(p.create_time, '%Y-%m-%d %H:%M:%S'))) / 60.0 END) "
+    "AS avg_minutes_to_pay FROM p LEFT JOIN po ON po.order_id = p.id GROUP BY p.create_date"
+)

@@ -198,3 +198,9 @@ REALTIME_TOTAL_SQL = (
     "UNION ALL SELECT 2, 'new_mid', 'new devices', CAST(new_mid AS DOUBLE) FROM (" + NEW_DEVICES_SQL + ") "
     "UNION ALL SELECT 3, 'order_amount', 'order amount', amount FROM (" + ORDER_AMOUNT_TOTAL_SQL + ")"
 )
+
+# Reference SQL: active devices by first-startup hour on 2024-01-15.
+DAU_HOURLY_SQL = (
+    "WITH f AS (" + _actives.FIRST_STARTUP_SQL + ") "
+    "SELECT log_hour, count(*) AS devices FROM f WHERE log_date = DATE '2024-01-15' GROUP BY log_hour"
+)

@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.plans import actives as _actives
+from shopflow.plans import alerts as _alerts
 from shopflow.plans import changes as _changes
 from shopflow.plans import inputs
 from shopflow.plans import sales as _sales
@@ -185,3 +187,16 @@ SALE_DETAIL_JOB_SQL = (
     "THEN CAST(try_strptime(h.f['birthday'], '%Y-%m-%d') AS DATE) END, DATE '2024-01-15') / 365) AS INTEGER) AS user_age "
     "FROM s LEFT JOIN h ON h.order_detail_id = s.order_detail_id AND h.rn = 1"
 )
+
+# Reference SQL: the DAU table after the DAU job (logs more than 24 h late are ignored).
+DAU_JOB_SQL = _actives.DAU_UPSERT_SQL.replace(
+    "FROM log_feed) AS feed", "FROM log_feed WHERE arrival_ts <= received_at + INTERVAL 24 HOUR) AS feed"
+)
+
+# Reference SQL: the alert table after the alert job (events more than 10 s late are ignored).
+COUPON_ALERT_JOB_SQL = _alerts.COUPON_ALERTS_SQL.replace(
+    "FROM log_feed) AS feed", "FROM log_feed WHERE arrival_ts <= received_at + INTERVAL 10 SECOND) AS feed"
+)
+
+# Reference SQL: the user table after the user job.
+USER_TABLE_JOB_SQL = _changes.USER_LATEST_SQL

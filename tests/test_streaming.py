@@ -84,11 +84,20 @@ def test_sale_job_matches_interval_join(spark, split_root):
     assert rows(got.select(*sales.SALE_COLUMNS).collect()) == rows(expected.collect())
 
 
-@pytest.mark.parametrize("name", ["order_job", "sale_detail_job"])
+JOB_SQL = {
+    "order_job": streaming.ORDER_JOB_SQL,
+    "sale_detail_job": streaming.SALE_DETAIL_JOB_SQL,
+    "dau_job": streaming.DAU_JOB_SQL,
+    "coupon_alert_job": streaming.COUPON_ALERT_JOB_SQL,
+    "user_table_job": streaming.USER_TABLE_JOB_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
 def test_jobs_match_reference_sql(spark, medium, name):
     from tests.oracle import assert_same, duck
 
-    sql = {"order_job": streaming.ORDER_JOB_SQL, "sale_detail_job": streaming.SALE_DETAIL_JOB_SQL}[name]
+    sql = JOB_SQL[name]
     assert assert_same(getattr(streaming, name)(spark, medium), duck(medium), sql) > 0
 
 
