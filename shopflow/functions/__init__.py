@@ -17,6 +17,8 @@ from shopflow.functions.core import (
     money_sum,
     strict_date,
     strict_datetime_ok,
+    text_date,
+    text_hour,
     utc_date,
     utc_hour,
     user_age,
@@ -34,6 +36,8 @@ __all__ = [
     "money_sum",
     "strict_date",
     "strict_datetime_ok",
+    "text_date",
+    "text_hour",
     "utc_date",
     "utc_hour",
     "user_age",

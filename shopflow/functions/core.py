@@ -37,6 +37,16 @@ def utc_hour(ms: Column | str) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def text_date(text: Column | str) -> Column:
+    """Date part of a 'yyyy-MM-dd HH:mm:ss' text (validate it first with strict_datetime_ok)."""
+    return F.to_date(F.substring(_col(text), 1, 10))
+
+
+def text_hour(text: Column | str) -> Column:
+    """Two-digit hour of a 'yyyy-MM-dd HH:mm:ss' text."""
+    return F.substring(_col(text), 12, 2)
+
+
 def day_start_ts(day: str | _dt.date) -> Column:
     """UTC midnight of a date as a timestamp literal, for range filters that reach the scan."""
     d = _dt.date.fromisoformat(day) if isinstance(day, str) else day

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions import clean_decimal_text, mask_phone, strict_date, strict_datetime_ok
+from shopflow.functions import clean_decimal_text, mask_phone, strict_date, strict_datetime_ok, text_date, text_hour
 from shopflow.sources.store import pick_one
 
 SUBSCRIBED_DATABASE = "shopdb"
@@ -111,8 +111,8 @@ def parse_order(messages: DataFrame) -> DataFrame:
         mask_phone("consignee_tel").alias("consignee_tel"),
         F.col("amount_text").cast("double").alias("total_amount"),
         "create_time",
-        F.to_date(F.substring("create_time", 1, 10)).alias("create_date"),
-        F.substring("create_time", 12, 2).alias("create_hour"),
+        text_date("create_time").alias("create_date"),
+        text_hour("create_time").alias("create_hour"),
         "arrival_ts",
         "change_id",
         "row_no",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions import user_age
+from shopflow.functions import text_date, user_age
 from shopflow.operators import actives, alerts, cdc, intake, orders, sales
 from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, ORDER_TABLE, SALE, USER_STATE, USER_TABLE
 from shopflow.sources import store
@@ -77,7 +77,13 @@ def dau_updates(feed: DataFrame) -> DataFrame:
     ``min_by``; the 24-hour watermark drops the state of a day once it can no
     longer change.  Update mode emits only keys that changed in the batch.
     """
-    startups = intake.parse_startup(intake.parse_logs(feed)).where(F.col("mid").isNotNull() & ~_late(DAU_MAX_LATENESS))
+    startups = intake.parse_startup(intake.parse_logs(feed)).where(F.col("mid").isNotNull())
+    # Per micro-batch counters, reported in the query progress under "dau_intake".
+    startups = startups.observe(
+        "dau_intake",
+        F.count(F.lit(1)).alias("startups"),
+        F.count_if(_late(DAU_MAX_LATENESS)).alias("too_late"),
+    ).where(~_late(DAU_MAX_LATENESS))
     order = F.struct("ts", *actives.TIE_FIELDS, "log_offset")
     row = F.struct(*DAU_COLUMNS)
     return (
@@ -210,7 +216,7 @@ def sale_stream(changes: DataFrame) -> DataFrame:
     order_rows = (
         valid.select(
             "id", "user_id", "order_status", "create_time",
-            F.to_date(F.substring("create_time", 1, 10)).alias("create_date"), "arrival_ts",
+            text_date("create_time").alias("create_date"), "arrival_ts",
         )
         .withWatermark("arrival_ts", ARRIVAL_SLACK)
         .dropDuplicatesWithinWatermark(["id"])
