@@ -160,13 +160,14 @@ def start_orders(
 
 
 def alert_panes(feed: DataFrame) -> DataFrame:
-    """Streaming 10-minute event panes per device, closed by a 10 s watermark.
+    """Streaming per-slot summaries of 10-minute event panes, closed by a 10 s watermark.
 
-    The state holds each event twice (two overlapping panes), not once per
-    five-minute window it belongs to (60 times).
+    The state holds each event's slot in two overlapping panes, not in every
+    five-minute window it belongs to (60 of them), and no state row grows beyond
+    one device's events of five seconds.
     """
     events = intake.parse_event(intake.parse_logs(feed)).where(F.col("mid").isNotNull() & ~_late(ALERT_MAX_LATENESS))
-    return alerts.event_panes(events.withWatermark("received_at", ALERT_MAX_LATENESS), "received_at")
+    return alerts.pane_slots(events.withWatermark("received_at", ALERT_MAX_LATENESS), "received_at")
 
 
 def start_alerts(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -178,13 +179,13 @@ def start_alerts(feed: DataFrame, table: str, checkpoint: str, trigger: dict | N
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        panes = batch.where(F.col("mid") != FLUSH_MID).persist()
+        closed = batch.where(F.col("mid") != FLUSH_MID).persist()
         try:
-            windows = alerts.pane_alert_windows(panes)
+            windows = alerts.pane_alert_windows(closed)
             rows = alerts.with_alert_keys(windows).select(*alerts.ALERT_COLUMNS)
             store.merge_into(batch.sparkSession, table, rows, ALERT, ["alert_id"], ["alert_day"], [-F.col("ts")])
         finally:
-            panes.unpersist()
+            closed.unpersist()
 
     return start(alert_panes(feed), checkpoint, merge, trigger)
 
