@@ -107,25 +107,33 @@ def order_job(spark: SparkSession, root: str, max_files_per_trigger: int | None
 
 
 def coupon_alert_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the log feed through the alert job, then close the last windows.
+    """Replay the log feed through the alert job and close the last windows.
 
-    The job reads the feed together with a control folder.  After the feed is
-    done, one far-future event is added there and a second replay moves the
-    watermark past every window, so append mode emits them; the marker's own
-    window never alerts and is filtered at the sink.
+    The job reads the feed together with a control folder holding one far-future
+    event that moves the watermark past every window, so append mode emits them;
+    the marker is filtered at the sink.  When the feed is replayed in several
+    micro-batches the marker is added only after them (a second, short replay),
+    since it would otherwise make the later batches late.
     """
     run = new_run_dir(spark, "coupon_alert_job")
     control, table, checkpoint = f"{run}/control", f"{run}/alerts", f"{run}/checkpoint"
     spark.createDataFrame([], LOG_FEED).write.parquet(control)
 
     def feed() -> DataFrame:
-        return stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True).unionByName(spark.readStream.schema(LOG_FEED).parquet(control))
-
-    with replay_partitions(spark, root, "log_feed"):
-        run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
-    jobs.flush_row(spark).write.mode("append").parquet(control)
-    with replay_partitions(spark, root, "log_feed"):
-        run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
+        stream = stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True)
+        return stream.unionByName(spark.readStream.schema(LOG_FEED).parquet(control))
+
+    if max_files_per_trigger is None:
+        # The whole input is one micro-batch, so the marker can travel with it.
+        jobs.flush_row(spark).write.mode("append").parquet(control)
+        with replay_partitions(spark, root, "log_feed"):
+            run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
+    else:
+        with replay_partitions(spark, root, "log_feed"):
+            run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
+        jobs.flush_row(spark).write.mode("append").parquet(control)
+        with replay_partitions(spark, root, "log_feed"):
+            run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
     return store.read_keyed(spark, table, ALERT).select(*ALERT.fieldNames())
 
 
