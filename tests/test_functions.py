@@ -40,3 +40,19 @@ def test_utc_date_hour_and_alert_keys(spark):
 def test_money_sum_is_exact_to_the_cent(spark):
     df = spark.createDataFrame([(0.1,)] * 10 + [(0.2,)] * 10, "a double").repartition(7)
     assert df.agg(money_sum("a")).first()[0] == 3.0
+
+
+def test_mask_phone_matches_its_definition(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.one_of(st.none(), st.text(max_size=15), st.text(alphabet="0123456789", min_size=0, max_size=13))
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=30))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r[0] for r in df.select(mask_phone("t")).collect()]
+        assert got == [None if v is None else v[:3] + "****" + v[-4:] for v in values]
+
+    check()
