@@ -58,8 +58,11 @@ def stamped_value(parsed: DataFrame) -> DataFrame:
     """``value``: the body with key ts set to the receive time in epoch ms (a JSON number).
 
     All other keys are kept as they are, nulls and numbers included; any client ts
-    is replaced, and ts is added when absent.
+    is replaced, and ts is added when absent.  A frame that already carries
+    ``value`` is returned as it is, so one stamping can serve several outputs.
     """
+    if "value" in parsed.columns:
+        return parsed
     as_map = F.expr("variant_get(doc, '$', 'map<string,variant>')")
     stamp = F.create_map(F.lit("ts"), F.expr("cast(ts as variant)"))
     value = F.to_json(F.map_concat(F.map_filter(as_map, lambda k, v: k != "ts"), stamp))
@@ -116,6 +119,13 @@ def routed_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def stamped_logs(parsed: DataFrame) -> DataFrame:
+    """Parsed logs reduced to what the intake outputs need, stamped once."""
+    return stamped_value(parsed).select(
+        "log_offset", "body", "received_at", "is_object", "ts", "topic", "reason", "value"
+    )
+
+
 def archive_lines(parsed: DataFrame) -> DataFrame:
     """Stamped logs with their UTC receive date, ready for the daily JSON-lines archive."""
     return stamped_value(parsed.where("is_object")).select(

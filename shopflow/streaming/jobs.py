@@ -38,12 +38,12 @@ def _late(limit: str):
 def start_log_intake(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stamp and route logs: topic folders, a daily JSON-lines archive and a reject table.
 
-    One pass over the feed per micro-batch; the parsed batch is cached for the
-    three writes and released afterwards.
+    One pass over the feed per micro-batch: the batch is parsed and stamped once,
+    cached for the three writes and released afterwards.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = intake.parse_logs(batch).persist()
+        parsed = intake.stamped_logs(intake.parse_logs(batch)).persist()
         try:
             write_batch(intake.routed_messages(parsed), f"{out}/topics", batch_id, ["topic"])
             write_batch(intake.archive_lines(parsed).select("value", "log_date"), f"{out}/archive", batch_id,
