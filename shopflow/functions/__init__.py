@@ -13,6 +13,8 @@ from shopflow.functions.core import (
     day_start_ts,
     epoch_ms,
     hour_spine,
+    local_date,
+    local_hour,
     mask_phone,
     money_sum,
     strict_date,
@@ -32,6 +34,8 @@ __all__ = [
     "day_start_ts",
     "epoch_ms",
     "hour_spine",
+    "local_date",
+    "local_hour",
     "mask_phone",
     "money_sum",
     "strict_date",

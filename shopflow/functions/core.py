@@ -47,6 +47,20 @@ def text_hour(text: Column | str) -> Column:
     return F.substring(_col(text), 12, 2)
 
 
+def local_date(ms: Column | str, zone: str = "UTC") -> Column:
+    """Calendar date of epoch milliseconds in a business time zone (UTC by integer arithmetic)."""
+    if zone.upper() == "UTC":
+        return utc_date(ms)
+    return F.to_date(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), zone))
+
+
+def local_hour(ms: Column | str, zone: str = "UTC") -> Column:
+    """Two-digit hour of epoch milliseconds in a business time zone."""
+    if zone.upper() == "UTC":
+        return utc_hour(ms)
+    return F.date_format(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), zone), "HH")
+
+
 def day_start_ts(day: str | _dt.date) -> Column:
     """UTC midnight of a date as a timestamp literal, for range filters that reach the scan."""
     d = _dt.date.fromisoformat(day) if isinstance(day, str) else day

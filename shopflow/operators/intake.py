@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions import epoch_ms, utc_date, utc_hour
+from shopflow.functions import epoch_ms, local_date, local_hour, utc_date
 
 STARTUP_TOPIC = "startup"
 EVENT_TOPIC = "event"
@@ -88,26 +88,26 @@ def _field(name: str):
     return F.expr(f"try_variant_get(doc, '$.{name}', 'string')").alias(name)
 
 
-def parse_startup(parsed: DataFrame) -> DataFrame:
-    """Typed startup records; ts is the server time, date and hour are UTC."""
+def parse_startup(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Typed startup records; ts is the server time, date and hour are in ``zone`` (UTC by default)."""
     return parsed.where(F.col("topic") == STARTUP_TOPIC).select(
         "log_offset",
         *[_field(n) for n in STARTUP_FIELDS],
         "ts",
-        utc_date("ts").alias("log_date"),
-        utc_hour("ts").alias("log_hour"),
+        local_date("ts", zone).alias("log_date"),
+        local_hour("ts", zone).alias("log_hour"),
         *[c for c in ["received_at", "arrival_ts"] if c in parsed.columns],
     )
 
 
-def parse_event(parsed: DataFrame) -> DataFrame:
-    """Typed event records; page and item numbers become their decimal text."""
+def parse_event(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Typed event records; page and item numbers become their decimal text; date and hour in ``zone``."""
     return parsed.where(F.col("topic") == EVENT_TOPIC).select(
         "log_offset",
         *[_field(n) for n in EVENT_FIELDS],
         "ts",
-        utc_date("ts").alias("log_date"),
-        utc_hour("ts").alias("log_hour"),
+        local_date("ts", zone).alias("log_date"),
+        local_hour("ts", zone).alias("log_hour"),
         *[c for c in ["received_at", "arrival_ts"] if c in parsed.columns],
     )
 

@@ -40,3 +40,13 @@ def test_parse_event_turns_numbers_into_text(spark):
     rows = intake.parse_event(_parsed(spark, [(1, event("m1", None, "coupon", itemid=17), 3600 * 25)])).collect()
     r = rows[0]
     assert (r["itemid"], r["pgid"], r["uid"], r["log_hour"], str(r["log_date"])) == ("17", "1", None, "01", "2024-01-02")
+
+
+def test_business_zone_moves_date_and_hour(spark):
+    from tests.builders import startup
+
+    parsed = _parsed(spark, [(1, startup("m1"), 3600 * 23 + 60)])
+    utc = intake.parse_startup(parsed).first()
+    east = intake.parse_startup(parsed, zone="Asia/Shanghai").first()
+    assert (str(utc["log_date"]), utc["log_hour"]) == ("2024-01-01", "23")
+    assert (str(east["log_date"]), east["log_hour"]) == ("2024-01-02", "07")
