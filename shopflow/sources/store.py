@@ -35,6 +35,17 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_buckets(spark: SparkSession, path: str, keys: DataFrame, bucket_col: str = "bucket", schema: StructType | None = None) -> DataFrame:
+    """Rows of a bucket-partitioned table in the buckets that ``keys`` names.
+
+    The distinct bucket numbers (a few dozen at most) are fetched first, so the
+    scan is pruned to those partition folders before any row is read.
+    """
+    buckets = [r[0] for r in keys.select(bucket_col).distinct().collect() if r[0] is not None]
+    table = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+    return table.where(F.col(bucket_col).isin(buckets))
+
+
 def pick_one(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
     """One row per key: the row with the smallest ``prefer`` tuple.
 

@@ -143,7 +143,11 @@ def start_orders(
             users = parsed.where(F.col("user_id").isNotNull()).select(
                 orders.state_bucket(F.col("user_id")).alias("bucket")
             ).distinct()
-            state = store.read_keyed(spark, state_table, USER_STATE).join(users, "bucket", "left_semi")
+            state = (
+                store.read_buckets(spark, state_table, users, schema=USER_STATE)
+                if store.table_exists(spark, state_table)
+                else store.read_keyed(spark, state_table, USER_STATE)
+            )
             flagged = flag_batch(parsed, state).persist()
             store.merge_into(spark, state_table, orders.new_state_rows(flagged), USER_STATE,
                              ["user_id"], ["bucket"], [])
@@ -267,7 +271,11 @@ def start_sales(
         rows = batch.persist()
         try:
             if store.table_exists(spark, history_path):
-                history = spark.read.parquet(history_path)
+                # Read only the history buckets of this batch's buyers (partition pruning).
+                buckets = rows.where(F.col("user_id").isNotNull()).select(
+                    orders.state_bucket(F.col("user_id")).alias("bucket")
+                ).distinct()
+                history = store.read_buckets(spark, history_path, buckets)
                 attrs = users_as_of(rows, history)
                 enriched = rows.join(attrs, "order_detail_id", "left").select(
                     *sales.SALE_COLUMNS,
