@@ -44,7 +44,7 @@ def merge_orders(spark: SparkSession, path: str, rows: DataFrame) -> None:
 
 def merge_state(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Write-once merge on user_id: a stored row is never replaced."""
-    store.merge_into(spark, path, rows, USER_STATE, ["user_id"], ["bucket"], [], stored_wins_ties=True)
+    store.insert_new(spark, path, rows, USER_STATE, ["user_id"], ["bucket"])
 
 
 def seed_state(spark: SparkSession, path: str, ordered_users: DataFrame) -> None:

@@ -106,6 +106,42 @@ def merge_into(
         batch.unpersist()
 
 
+def insert_new(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    schema: StructType,
+    keys: Sequence[str],
+    partition_cols: Sequence[str],
+    prefer: Sequence[Column] = (),
+) -> None:
+    """Append the rows of ``batch`` whose key is not stored yet; stored rows always win.
+
+    For tables where an existing key is never replaced (orders by first arrival,
+    write-once state, formed sales) nothing is rewritten: only the key columns of
+    the touched partitions are read, the batch is anti-joined against them, and
+    the remaining rows are appended.  A replayed batch finds all of its keys and
+    appends nothing.  Within the batch, ``prefer`` picks one row per key.
+    """
+    columns = [f.name for f in schema.fields]
+    batch = pick_one(batch.select(*columns), keys, [*prefer, F.lit(0)]).select(*columns).persist()
+    try:
+        touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
+        if not touched:
+            return
+        fresh = batch
+        if table_exists(spark, path):
+            stored_keys = (
+                read_keyed(spark, path, schema)
+                .where(_partition_filter(partition_cols, touched))
+                .select(*keys)
+            )
+            fresh = batch.join(stored_keys, list(keys), "left_anti")
+        fresh.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    finally:
+        batch.unpersist()
+
+
 def _partition_filter(partition_cols: Sequence[str], touched: list[tuple]) -> Column:
     if len(partition_cols) == 1:
         name = partition_cols[0]

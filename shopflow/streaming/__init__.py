@@ -100,7 +100,7 @@ def order_job(spark: SparkSession, root: str, max_files_per_trigger: int | None
 
     run = new_run_dir(spark, "order_job")
     seed = inputs.ordered_users(spark, root).withColumn("bucket", state_bucket(F.col("user_id")))
-    store.merge_into(spark, f"{run}/out/state", seed, USER_STATE, ["user_id"], ["bucket"], [])
+    store.insert_new(spark, f"{run}/out/state", seed, USER_STATE, ["user_id"], ["bucket"])
     with replay_partitions(spark, root, "db_changes"):
         run_to_end(jobs.start_orders(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{run}/out", f"{run}/checkpoint"))
     return store.read_keyed(spark, f"{run}/out/orders", ORDER_TABLE).select(*ORDER_JOB_COLUMNS)

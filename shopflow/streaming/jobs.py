@@ -131,7 +131,11 @@ def flag_batch(batch_orders: DataFrame, state: DataFrame) -> DataFrame:
 def start_orders(
     changes: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Parse, flag and store orders; record first orders in the write-once state table."""
+    """Parse, flag and store orders; record first orders in the write-once state table.
+
+    Both tables only ever gain keys (an order's first arrival wins), so each
+    batch appends its new keys instead of rewriting whole day partitions.
+    """
     order_table, state_table, rejects = f"{out}/orders", f"{out}/state", f"{out}/rejects"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -149,9 +153,9 @@ def start_orders(
                 else store.read_keyed(spark, state_table, USER_STATE)
             )
             flagged = flag_batch(parsed, state).persist()
-            store.merge_into(spark, state_table, orders.new_state_rows(flagged), USER_STATE,
-                             ["user_id"], ["bucket"], [])
-            store.merge_into(spark, order_table, flagged, ORDER_TABLE, ["id"], ["create_date"],
+            store.insert_new(spark, state_table, orders.new_state_rows(flagged), USER_STATE,
+                             ["user_id"], ["bucket"])
+            store.insert_new(spark, order_table, flagged, ORDER_TABLE, ["id"], ["create_date"],
                              [F.col("arrival_ts")])
             flagged.unpersist()
         finally:
@@ -289,7 +293,7 @@ def start_sales(
                     *[F.lit(None).cast(t).alias(c) for c, t in
                       (("user_gender", "string"), ("user_level", "string"), ("user_age", "int"))],
                 )
-            store.merge_into(spark, table, enriched, SALE, ["order_detail_id"], ["dt"], [])
+            store.insert_new(spark, table, enriched, SALE, ["order_detail_id"], ["dt"])
         finally:
             rows.unpersist()
 
