@@ -35,8 +35,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(root, name))
     if name in PARSE_HEAVY:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access keep the scan's own splits.
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 
