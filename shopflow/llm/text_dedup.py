@@ -8,9 +8,10 @@ and equal gives the likelihood of every possible similarity; pairs for which 0.7
 of the question are dropped, the others are confirmed on the full sets.
 
 Only links that can still join two groups are looked at.  Documents with equal sets are
-one node.  Each node is first compared with the one node it shares most bands with, which
-settles nearly all copies of one text with one comparison each; after that, candidates
-that are still in different groups are compared pair by pair.
+one node.  Each node is first compared with one leader, the best connected node that it
+shares most bands with, which settles nearly all copies of one text with one comparison
+each.  After that, nodes that share a band but no group yet are compared on their full sets,
+block by block, and only links that join groups leave a task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.blocks import map_groups, paired_blocks
 from shopflow.llm.components import connected_components
 from shopflow.sources.tables import read_table
 from shopflow.sources.workspace import new_run_dir
@@ -36,6 +38,7 @@ BASE, RATE = 1.001, 20.0
 # Pairs are dropped if 0.75 or more is e**12 times less likely than the best estimate.
 LEAST_SUPPORT = 12.0
 CACHE_WORDS = 1_000_000
+LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
 _random = np.random.default_rng(20240101)
 _FACTORS = _random.integers(0, 1 << 31, BANDS * BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -146,15 +149,58 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a binary, b binary")
 
 
+def _write_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, path: str) -> None:
+    """Store the full shingle sets of some nodes, made again from their texts."""
+    ids = nodes.join(wanted, "node", "left_semi").select(F.col("doc_id").alias("wanted")).distinct()
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    _sets(texts.select("text")).dropDuplicates(["node"]).write.parquet(path)
+
+
+def _joining_links(rows: pa.Table) -> dict[str, list] | None:
+    """Links between the nodes of one group that join components, none of them twice.
+
+    Every node outside the largest component is held against all others at once, by
+    counting how often each occurs among the holders of its shingles.
+    """
+    nodes, components = rows["node"].to_pylist(), rows["component"].to_pylist()
+    labels = {c: i for i, c in enumerate(dict.fromkeys(components))}
+    root = list(range(len(labels)))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    own = np.array([labels[c] for c in components])
+    if len(labels) < 2:
+        return None
+    lists = rows["items"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    _, items = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    holders = np.repeat(np.arange(len(nodes)), sizes)[np.argsort(items, kind="stable")]
+    ends = np.cumsum(np.bincount(items))
+    starts = np.concatenate([[0], ends[:-1]])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    found: dict[str, list] = {"a": [], "b": []}
+    for i in np.flatnonzero(own != np.bincount(own).argmax()).tolist():
+        mine = items[bounds[i] : bounds[i + 1]]
+        both = np.bincount(np.concatenate([holders[starts[t] : ends[t]] for t in mine.tolist()]), minlength=len(nodes))
+        similar = (100 * both >= PERCENT * (sizes + sizes[i] - both)) & (own != own[i])
+        for j in np.flatnonzero(similar).tolist():
+            a, b = find(int(own[i])), find(int(own[j]))
+            if a != b:
+                root[a] = b
+                found["a"].append(nodes[i])
+                found["b"].append(nodes[j])
+    return found if found["a"] else None
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The pairs that are similar enough on their full sets, written to ``folder``."""
     spark = pairs.sparkSession
     _likely(pairs, nodes).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(ends, "node", "left_semi").select(F.col("doc_id").alias("wanted")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    _sets(texts.select("text")).dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
+    _write_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), nodes, docs, f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"s{side}")), side)
@@ -188,28 +234,32 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     # Nodes by band; only bands that several nodes share are kept.
     bands = nodes.select("node", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("registers", i * 2 * BAND + 1, 2 * BAND))))
     keyed = bands.select(F.xxhash64("pos", "col").alias("band"), "node")
-    shared = keyed.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").select("band", "leader")
-    shared.write.parquet(f"{folder}/shared")
+    keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/shared")
     keyed.join(spark.read.parquet(f"{folder}/shared"), "band").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    counted = members.where("node != leader").groupBy("node", "leader").count()
+    # A text that others were copied from meets most of them in most of its bands, so the
+    # node with the largest bands leads each band, and links to far more than a copy would.
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    leaders = members.join(weights, "node").groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
+    leaders.write.parquet(f"{folder}/leaders")
+    led = members.select("band", "node").join(spark.read.parquet(f"{folder}/leaders"), "band")
+    counted = led.where("node != leader").groupBy("node", "leader").count()
     closest = counted.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
     links = _confirmed(closest.select("a", F.col("node").alias("b")), nodes, docs, f"{folder}/first")
     groups = connected_components(links, f"{folder}/first/groups")
 
     # What is left: bands whose nodes are not all in one group yet.
-    grouped = members.select("band", "node").join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
+    grouped = members.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
+        "band", "n", "node", F.coalesce("component", "node").alias("component")
     )
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("band")
-    grouped.join(mixed, "band", "left_semi").write.parquet(f"{folder}/open")
-    left = spark.read.parquet(f"{folder}/open")
-    right = left.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
-    pairs = left.join(right, "band").where("node < b and component != other").select(F.col("node").alias("a"), "b").distinct()
-    tried = closest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-    more = _confirmed(pairs.join(tried, ["a", "b"], "left_anti"), nodes, docs, f"{folder}/second")
-    groups = connected_components(links.union(more), f"{folder}/second/groups")
+    mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    grouped.join(mixed.select("band"), "band", "left_semi").write.parquet(f"{folder}/open")
+    still_open = spark.read.parquet(f"{folder}/open")
+    _write_sets(still_open.select("node").distinct(), nodes, docs, f"{folder}/open-sets")
+    with_sets = paired_blocks(still_open, "band", "n", "node").join(spark.read.parquet(f"{folder}/open-sets"), "node")
+    map_groups(with_sets, _joining_links, LINKS, "a binary, b binary").write.parquet(f"{folder}/more")
+    groups = connected_components(links.union(spark.read.parquet(f"{folder}/more")), f"{folder}/groups")
 
     labelled = nodes.select("node", "doc_id").join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
