@@ -16,7 +16,6 @@ block by block, and only links that join groups leave a task.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.blocks import map_groups, paired_blocks
 from shopflow.llm.components import connected_components
+from shopflow.llm.words import word_hashes
 from shopflow.sources.tables import read_table
 from shopflow.sources.workspace import new_run_dir
 
@@ -37,7 +37,6 @@ BANDS, BAND = 28, 4
 BASE, RATE = 1.001, 20.0
 # Pairs are dropped if 0.75 or more is e**12 times less likely than the best estimate.
 LEAST_SUPPORT = 12.0
-CACHE_WORDS = 1_000_000
 LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
 _random = np.random.default_rng(20240101)
@@ -45,35 +44,19 @@ _FACTORS = _random.integers(0, 1 << 31, BANDS * BAND, dtype=np.uint32) * np.uint
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Words(dict):
-    """64-bit hash of each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < CACHE_WORDS:
-            self[word] = value
-        return value
-
-
-@functools.cache
-def _words() -> _Words:
-    return _Words()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles.
 
     A-Z count as lower case; a text of fewer than five words is one shingle, one without
     words has none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_words().__getitem__, words), np.uint64, len(words))
-    n = min(WORDS, len(words))
-    mixed = np.full(len(words) - n + 1, n, np.uint64)
+    hashes = word_hashes(text)
+    if not len(hashes):
+        return hashes
+    n = min(WORDS, len(hashes))
+    mixed = np.full(len(hashes) - n + 1, n, np.uint64)
     for i in range(n):
-        mixed = (mixed ^ hashes[i : len(words) - n + 1 + i]) * _STEP
+        mixed = (mixed ^ hashes[i : len(hashes) - n + 1 + i]) * _STEP
         mixed ^= mixed >> np.uint64(29)
     return np.unique(mixed)
 
