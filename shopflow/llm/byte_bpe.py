@@ -37,6 +37,9 @@ _HIDDEN = [b for b in range(256) if b not in _SHOWN]
 _TO_PIECE = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 _FROM_PIECE = {256 + i: b for i, b in enumerate(_HIDDEN)}
 
+# Chunks of text that a worker process remembers, about 200 bytes each.
+CACHE_CHUNKS = 400_000
+
 # Piece types of the sentencepiece model format.
 _NORMAL, _UNKNOWN = 1, 2
 
@@ -125,7 +128,7 @@ class _Encoder:
         self._whole = {piece: struct.pack("<I", i) for piece, i in model.whole}
         size = self._pieces.get_piece_size() - 1
         self.tokens = [from_piece(self._pieces.id_to_piece(i)) for i in range(size)]
-        self.texts = ChunkCache(self._encode_strings)
+        self.texts = ChunkCache(self._encode_strings, CACHE_CHUNKS)
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
         pre_tokens = [[to_piece(p.encode()) for p in self._find(s)] for s in strings]

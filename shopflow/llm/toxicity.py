@@ -33,7 +33,7 @@ PENALTY = 1e-6
 BITS = 20
 BEGINNINGS = (4, 5, 6)
 PUNCTUATION = "".join(map(chr, [*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)])) + "¡¿«»…“”„’"
-CACHE_WORDS = 500_000
+CACHE_WORDS = 150_000
 
 
 class Words(dict):
