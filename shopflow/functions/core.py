@@ -87,14 +87,16 @@ def clean_decimal_text(text: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """Exact sum of money amounts, returned as double.
+    """Exact sum of money amounts, returned as double; null when every input is null.
 
-    Amounts are summed as whole cents in a long, so the result does not depend on
-    how rows are partitioned (a double sum does) and stays on Spark's fast
-    primitive aggregation path.  Null when every input is null.
+    Amounts are added as decimals of eight places, so fractions of a cent count and the
+    result does not depend on how rows are partitioned.  If an amount or the sum has more
+    than 30 digits before the point, everything is added as doubles instead.
     """
-    cents = F.round(_col(amount) * 100).cast("long")
-    return (F.sum(cents) / F.lit(100.0)).cast("double")
+    value = _col(amount).cast("double")
+    exact = value.try_cast("decimal(38,8)")
+    total = F.when(F.count(exact) == F.count(value), F.try_sum(exact).cast("double"))
+    return F.coalesce(total, F.sum(value))
 
 
 def strict_datetime_ok(text: Column | str) -> Column:

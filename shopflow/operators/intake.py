@@ -7,18 +7,35 @@ read from it with ``try_variant_get``.  Nothing runs Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import epoch_ms, local_date, local_hour, utc_date
 
 STARTUP_TOPIC = "startup"
 EVENT_TOPIC = "event"
+END_MARK = "end of body"
 
 STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "npgid", "itemid"]
 
 
+def whole_document(body: str) -> Column:
+    """``doc``, the parsed text if it is one JSON value and nothing else, in a one-row array.
+
+    The parser stops after the first value.  So the text is parsed as the first element of
+    an array whose second one is a mark: whatever else follows the value, the mark is not
+    where it should be.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]')))
+
+    def only(both: Column) -> Column:
+        complete = F.try_variant_get(both, "$[1]", "string") == END_MARK
+        return F.struct(F.when(complete, F.variant_get(both, "$[0]", "variant")).alias("doc"))
+
+    return F.transform(F.array(wrapped), only)
+
+
 def parse_logs(feed: DataFrame) -> DataFrame:
     """Add the parsed body and its routing facts to log_feed rows.
 
@@ -32,8 +49,7 @@ def parse_logs(feed: DataFrame) -> DataFrame:
     repartition); filters on cheap columns such as ``received_at`` still reach the
     Parquet scan.
     """
-    doc = F.struct(F.expr("try_parse_json(body)").alias("doc"))
-    parsed = feed.select("*", F.inline(F.array(doc)))
+    parsed = feed.select("*", F.inline(whole_document("body")))
     is_object = F.coalesce(F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{"), F.lit(False))
     type_kind = F.expr("schema_of_variant(variant_get(doc, '$.type'))")
     type_text = F.when(F.col("is_object") & (type_kind == "STRING"), F.expr("variant_get(doc, '$.type', 'string')"))

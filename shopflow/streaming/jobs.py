@@ -269,6 +269,8 @@ def start_sales(
 ) -> StreamingQuery:
     """Join, enrich with the buyer known at that time, and store sales keyed on line id by dt."""
     history_path, table = f"{out}/user_history", f"{out}/sales"
+    # Stated, since the history folder has no files until a first user message arrives.
+    history_schema = cdc.parse_user(cdc.forward(changes)).schema.add("bucket", "integer")
 
     def store_sales(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -279,7 +281,7 @@ def start_sales(
                 buckets = rows.where(F.col("user_id").isNotNull()).select(
                     orders.state_bucket(F.col("user_id")).alias("bucket")
                 ).distinct()
-                history = store.read_buckets(spark, history_path, buckets)
+                history = store.read_buckets(spark, history_path, buckets, schema=history_schema)
                 attrs = users_as_of(rows, history)
                 enriched = rows.join(attrs, "order_detail_id", "left").select(
                     *sales.SALE_COLUMNS,

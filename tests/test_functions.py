@@ -57,3 +57,14 @@ def test_mask_phone_matches_its_definition(spark):
         assert got == [None if v is None else v[:3] + "****" + v[-4:] for v in values]
 
     check()
+
+
+def test_money_sum_is_exact_for_small_and_very_large_amounts(spark):
+    def total(*amounts):
+        return spark.createDataFrame([(a,) for a in amounts], "a double").select(money_sum("a")).first()[0]
+
+    assert total(*[0.004] * 5) == 0.02
+    assert total(*[0.1] * 10, None) == 1.0
+    assert total(99999999999999999999.0, 1.0) == 1e20
+    assert total(1e35, 1e35) == 2e35
+    assert total(None) is None

@@ -50,3 +50,12 @@ def test_business_zone_moves_date_and_hour(spark):
     east = intake.parse_startup(parsed, zone="Asia/Shanghai").first()
     assert (str(utc["log_date"]), utc["log_hour"]) == ("2024-01-01", "23")
     assert (str(east["log_date"]), east["log_hour"]) == ("2024-01-02", "07")
+
+
+def test_only_a_single_json_object_is_accepted(spark):
+    # Made-up broken bodies: text or a second value after the object, brackets that close too early, a repeated key.
+    whole = '{"type":"startup","mid":"m1"}'
+    bodies = [f" {whole}\n", f"{whole} trailing", whole + '{"a":1}', f"{whole},{whole}", f"{whole}]", '{"type":"startup","type":"event"}', ""]
+    out = _parsed(spark, [(i, b, i) for i, b in enumerate(bodies)]).orderBy("log_offset").collect()
+    assert [r.reason for r in out] == [None] + ["bad_json"] * 6
+    assert out[0].topic == "startup"
