@@ -13,9 +13,9 @@ round trip byte for byte.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 import struct
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,8 +23,10 @@ import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from shopflow.llm.chunks import ChunkCache
+from shopflow.llm.worker_cache import worker_cache
 from shopflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -39,6 +41,8 @@ _FROM_PIECE = {256 + i: b for i, b in enumerate(_HIDDEN)}
 
 # Chunks of text that a worker process remembers, about 200 bytes each.
 CACHE_CHUNKS = 400_000
+# Documents whose ids and bytes a worker holds before it hands them on.
+ROWS_AT_ONCE = 256
 
 # Piece types of the sentencepiece model format.
 _NORMAL, _UNKNOWN = 1, 2
@@ -130,6 +134,9 @@ class _Encoder:
         self.tokens = [from_piece(self._pieces.id_to_piece(i)) for i in range(size)]
         self.texts = ChunkCache(self._encode_strings, CACHE_CHUNKS)
 
+    def decode(self, packed: bytes) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
+
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
         pre_tokens = [[to_piece(p.encode()) for p in self._find(s)] for s in strings]
         distinct = list(set().union(*pre_tokens))
@@ -141,11 +148,6 @@ class _Encoder:
         return [b"".join([ids[p] for p in found]) for found in pre_tokens]
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(model: BpeModel) -> _Encoder:
-    return _Encoder(model)
-
-
 def encode(text: Column, model: BpeModel) -> Column:
     """Token ids of a text as packed little-endian unsigned 32-bit integers.
 
@@ -153,7 +155,7 @@ def encode(text: Column, model: BpeModel) -> Column:
     """
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        run = _encoder(model).texts.encode
+        run = worker_cache(_Encoder, model).texts.encode
         return pa.array([None if t is None else run(t) for t in texts.to_pylist()], pa.binary())
 
     return F.arrow_udf(ids_of, "binary")(text)
@@ -163,23 +165,31 @@ def decode(ids: Column, model: BpeModel) -> Column:
     """The bytes that packed ids stand for; null gives null."""
 
     def bytes_of(packed: pa.Array) -> pa.Array:
-        token = _encoder(model).tokens.__getitem__
-        return pa.array(
-            [None if p is None else b"".join(map(token, memoryview(p).cast("I"))) for p in packed.to_pylist()],
-            pa.binary(),
-        )
+        run = worker_cache(_Encoder, model).decode
+        return pa.array([None if p is None else run(p) for p in packed.to_pylist()], pa.binary())
 
     return F.arrow_udf(bytes_of, "binary")(ids)
 
 
-def round_trip(docs: DataFrame, model: BpeModel) -> DataFrame:
-    """Encode each document's whole text and decode the ids again.
+def round_trip(docs: DataFrame, model: BpeModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Encode each document's whole text and decode the ids again, in one pass.
 
-    Returns doc_id, ``ids`` and ``decoded`` (both binary) for every row, repeated rows
-    included; a null text counts as empty.
+    Returns the columns ``keep``, ``ids`` and ``decoded`` (both binary) for every row,
+    repeated rows included; a null text counts as empty.
     """
-    encoded = docs.select("doc_id", encode(F.coalesce("text", F.lit("")), model).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), model).alias("decoded"))
+    rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
+    schema = StructType(docs.select(*keep).schema.fields).add("ids", BinaryType()).add("decoded", BinaryType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = worker_cache(_Encoder, model)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [coder.texts.encode(text.as_py()) for text in part["_text"]]
+                coded = [pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *coded], names=[*keep, "ids", "decoded"])
+
+    return rows.mapInArrow(run, schema)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

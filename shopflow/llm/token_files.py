@@ -13,7 +13,6 @@ index sizes and the magic again.
 
 from __future__ import annotations
 
-import functools
 import os
 import struct
 from collections.abc import Iterator
@@ -28,6 +27,7 @@ from tokenizers import Tokenizer
 
 from shopflow.llm.chunks import ChunkCache
 from shopflow.llm.shared_files import create_file, one_task_each, open_file
+from shopflow.llm.worker_cache import worker_cache
 from shopflow.sources.tables import read_table
 from shopflow.sources.workspace import new_run_dir
 
@@ -89,11 +89,6 @@ class _Encoder:
             start = cut
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
 def pack_block(ids: bytes) -> list[bytes]:
     """Compressed byte planes of packed 32-bit ids, lowest bytes first."""
     planes = np.frombuffer(ids, dtype=np.uint8).reshape(-1, 4).T
@@ -186,7 +181,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, end = _encoder(definition).texts.encode, struct.pack("<I", end_id)
+        run, end = worker_cache(_Encoder, definition).texts.encode, struct.pack("<I", end_id)
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import xxhash
 
+from shopflow.llm.worker_cache import worker_cache
+
 CACHE_WORDS = 300_000
 
 
@@ -18,13 +18,7 @@ class _Words(dict):
         return value
 
 
-@functools.cache
-def _words() -> _Words:
-    """The words that a worker process has seen so far."""
-    return _Words()
-
-
 def word_hashes(text: str | None) -> np.ndarray:
     """Hash of each word between ASCII white space, with A-Z as lower case."""
     words = (text or "").encode().lower().split()
-    return np.fromiter(map(_words().__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(worker_cache(_Words).__getitem__, words), np.uint64, len(words))
