@@ -13,7 +13,6 @@ documents; every whole text is scored.
 
 from __future__ import annotations
 
-import functools
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,14 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.worker_cache import worker_cache
 from shopflow.sources.tables import read_table
 
 TRAIN_ROWS = 12_000
 FOLDS = 3
 FEATURES = 1_500
 STEPS = 120
-PENALTY = 1e-6
+# Weight penalties to choose from, by accuracy on documents left out of a fit.
+PENALTIES = (1e-6, 1e-4)
 BITS = 20
+# Documents whose features are laid out in one array at a time while fitting.
+BLOCK_DOCS = 500
 BEGINNINGS = (4, 5, 6)
 PUNCTUATION = "".join(map(chr, [*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)])) + "¡¿«»…“”„’"
 CACHE_WORDS = 150_000
@@ -48,12 +51,6 @@ class Words(dict):
         return ids
 
 
-@functools.cache
-def _words() -> Words:
-    """The words that a worker process has seen so far."""
-    return Words()
-
-
 def features(text: str, words: Words) -> list[int]:
     """Distinct feature numbers of a text."""
     return list(set().union(*map(words.__getitem__, set(text.split()))))
@@ -92,22 +89,30 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_linear(docs: Sequence[np.ndarray], earlier: np.ndarray, labels: np.ndarray) -> Linear:
+def _blocks(docs: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row number and feature number of every feature of every document, in blocks."""
+    for start in range(0, len(docs), BLOCK_DOCS):
+        block = docs[start : start + BLOCK_DOCS]
+        yield np.repeat(np.arange(start, start + len(block)), [len(d) for d in block]), np.concatenate(block).astype(np.int64)
+
+
+def fit_linear(docs: Sequence[np.ndarray], earlier: np.ndarray, labels: np.ndarray, penalty: float) -> Linear:
     """Logistic regression by Adam on the features that set the classes apart."""
     sizes = np.array([len(d) for d in docs])
-    ids = np.concatenate([*docs, np.zeros(0, np.int64)]).astype(np.int64)
-    rows = np.repeat(np.arange(len(docs)), sizes)
     n_yes = max(1, labels.sum())
     n_no = max(1, len(labels) - labels.sum())
-    yes = np.bincount(ids, weights=labels[rows], minlength=1 << BITS)
-    no = np.bincount(ids, minlength=1 << BITS) - yes
+    yes, no = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for rows, ids in _blocks(docs):
+        positive = labels[rows] > 0
+        yes += np.bincount(ids[positive], minlength=1 << BITS)
+        no += np.bincount(ids[~positive], minlength=1 << BITS)
     spread = np.sqrt((yes + no + 1) / len(labels))
     apart = np.abs(yes / n_yes - no / n_no) / spread * (yes + no >= 3)
     chosen = np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
     place = np.full(1 << BITS, -1)
     place[chosen] = np.arange(len(chosen))
-    kept = place[ids] >= 0
-    rows, cols = rows[kept], place[ids[kept]]
+    found = [(rows[place[ids] >= 0], place[ids][place[ids] >= 0]) for rows, ids in _blocks(docs)]
+    rows, cols = (np.concatenate(parts) for parts in zip(*found))
     values = (1 / np.sqrt(np.maximum(sizes, 1)))[rows]
 
     n = len(chosen)
@@ -118,7 +123,7 @@ def fit_linear(docs: Sequence[np.ndarray], earlier: np.ndarray, labels: np.ndarr
         slope = np.concatenate(
             [np.bincount(cols, weights=wrong[rows] * values, minlength=n), wrong @ earlier, [wrong.sum()]]
         ) / max(1, len(docs))
-        slope[:-1] += PENALTY * theta[:-1]
+        slope[:-1] += penalty * theta[:-1]
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         theta -= 0.3 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -129,32 +134,40 @@ def fit_linear(docs: Sequence[np.ndarray], earlier: np.ndarray, labels: np.ndarr
 def fit_chain(docs: Sequence[np.ndarray], labels: np.ndarray, categories: Sequence[str], folds: int = FOLDS) -> Chain:
     """Fit the chain; ``labels`` has one 0/1 column per category.
 
-    The threshold is the one with the best F1 score on out-of-fold probabilities.
+    Penalty and threshold are those with the best F1 score on out-of-fold probabilities.
     Without any labelled documents every probability is one half and nothing applies.
     """
     if not len(docs):
         return Chain(tuple(categories), tuple(Linear({}, (0.0,) * i, 0.0) for i in range(len(categories))), 1.0)
+    fitted = [_fit_with(docs, labels, categories, folds, penalty) for penalty in PENALTIES]
+    return max(fitted, key=lambda chain_and_f1: chain_and_f1[1])[0]
+
+
+def _fit_with(docs: Sequence[np.ndarray], labels: np.ndarray, categories: Sequence[str], folds: int, penalty: float) -> tuple[Chain, float]:
+    """A chain fitted with one penalty, and its out-of-fold F1 score for the last category."""
     fold = np.arange(len(docs)) % folds
     earlier, models = np.zeros((len(docs), 0)), []
     for column in labels.T.astype(float):
         held_out = np.zeros(len(docs))
         for k in range(folds):
             seen = np.flatnonzero(fold != k)
-            model = fit_linear([docs[i] for i in seen], earlier[seen], column[seen])
+            model = fit_linear([docs[i] for i in seen], earlier[seen], column[seen], penalty)
             for i in np.flatnonzero(fold == k):
                 held_out[i] = model.probability(docs[i].tolist(), earlier[i])
-        models.append(fit_linear(docs, earlier, column))
+        models.append(fit_linear(docs, earlier, column, penalty))
         earlier = np.column_stack([earlier, held_out])
-    return Chain(tuple(categories), tuple(models), best_threshold(held_out, column))
+    threshold, f1 = best_threshold(held_out, column)
+    return Chain(tuple(categories), tuple(models), threshold), f1
 
 
-def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
+def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The threshold with the best F1 score, and that score; 1 and 0 without positive labels."""
     order = np.argsort(-probabilities, kind="stable")
     right = np.cumsum(labels[order])
     f1 = 2 * right / (np.arange(1, len(order) + 1) + max(1, labels.sum()))
     best = int(np.argmax(f1))
     below = probabilities[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float((probabilities[order[best]] + below) / 2) if right[-1] else 1.0
+    return (float((probabilities[order[best]] + below) / 2), float(2 * f1[best])) if right[-1] else (1.0, 0.0)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int = TRAIN_ROWS) -> tuple[list[np.ndarray], np.ndarray]:
@@ -165,7 +178,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(rows / total * (1 << 30)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words()
+        words = worker_cache(Words)
         for batch in batches:
             found = pa.array([features(t or "", words) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, found], names=["doc_id", *categories, "found"])
@@ -184,7 +197,7 @@ def score(text: Column, chain: Chain) -> Column:
     kind = pa.struct([(c, pa.float64()) for c in chain.categories])
 
     def run(texts: pa.Array) -> pa.Array:
-        words = _words()
+        words = worker_cache(Words)
         found = [chain.probabilities(features(t or "", words)) for t in texts.to_pylist()]
         return pa.array([dict(zip(chain.categories, p)) for p in found], kind)
 
