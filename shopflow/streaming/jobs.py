@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopflow.functions import text_date, user_age
 from shopflow.operators import actives, alerts, cdc, intake, orders, sales
@@ -95,10 +96,18 @@ def dau_updates(feed: DataFrame) -> DataFrame:
 
 
 def start_dau(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep each device's first startup per day in the DAU table (keyed merge, earliest wins)."""
+    """Keep each device's first startup per day in the DAU table (keyed merge, earliest wins).
+
+    Of startups at the same millisecond, a row that was in the table before the job wins.
+    Rows that the job wrote itself are marked, so that a later batch can still replace one
+    by a startup that comes first in the full order.
+    """
+    marked = StructType([*DAU.fields, StructField("streamed", IntegerType())])
+    earliest = [F.col("ts"), F.coalesce("streamed", F.lit(0)), *[F.col(c) for c in actives.TIE_FIELDS]]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch.sparkSession, table, batch, DAU, ["mid", "log_date"], ["log_date"], [F.col("ts")])
+        rows = batch.withColumn("streamed", F.lit(1))
+        store.merge_into(batch.sparkSession, table, rows, marked, ["mid", "log_date"], ["log_date"], earliest)
 
     return start(dau_updates(feed), checkpoint, merge, trigger, output_mode="update")
 

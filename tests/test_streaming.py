@@ -14,6 +14,7 @@ from shopflow.sources import store
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming import jobs
 from shopflow.streaming.runner import run_to_end
+from tests.builders import feed, startup
 from tests.oracle import rows
 
 
@@ -54,6 +55,19 @@ def test_dau_stream_equals_batch_and_restart_is_idempotent(spark, split_root, sc
         assert got == expected
 
 
+def test_dau_ties_across_batches(spark, scratch_dir):
+    """Equal times: the full order decides between streamed rows, but a row stored before wins."""
+    source, table = f"{scratch_dir}/log_feed.parquet", f"{scratch_dir}/dau"
+    stored = actives.first_startup(intake.parse_startup(intake.parse_logs(feed(spark, [(0, startup("m2", "u5"), 60)]))))
+    store.merge_into(spark, table, stored, DAU, ["mid", "log_date"], ["log_date"], [F.col("ts")])
+    for offset, uid in enumerate(["u9", "u1", "u3"]):
+        batch = [(10 * offset + i, startup(mid, uid), 60) for i, mid in enumerate(["m1", "m2"])]
+        feed(spark, batch).coalesce(1).write.mode("append").parquet(source)
+        run_to_end(jobs.start_dau(stream_table(spark, scratch_dir, "log_feed", 1), table, f"{scratch_dir}/cp"))
+    got = {r.mid: r.uid for r in store.read_keyed(spark, table, DAU).collect()}
+    assert got == {"m1": "u1", "m2": "u5"}
+
+
 def test_alert_job_equals_batch(spark, split_root):
     got = rows(streaming.coupon_alert_job(spark, split_root, max_files_per_trigger=1).collect())
     feed = _not_late(read_table(spark, split_root, "log_feed"), 10)
