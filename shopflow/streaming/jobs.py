@@ -25,8 +25,9 @@ DAU_MAX_LATENESS = "24 hours"
 ALERT_MAX_LATENESS = "10 seconds"
 # Order lines join orders that arrive at most this long before or after them.
 SALE_JOIN_BOUND_S = sales.ONE_HOUR
-# How far arrival order may trail arrival time in the change feed.
-ARRIVAL_SLACK = "1 minute"
+# How far the change feed may trail its latest arrival time, and how long the ids of orders
+# and lines are remembered.  It must exceed the delay of any redelivered copy.
+ARRIVAL_SLACK = "6 hours"
 
 
 def _late(limit: str):

@@ -14,7 +14,7 @@ from shopflow.sources import store
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming import jobs
 from shopflow.streaming.runner import run_to_end
-from tests.builders import feed, startup
+from tests.builders import changes, entry, feed, line, order, startup
 from tests.oracle import rows
 
 
@@ -98,6 +98,22 @@ def test_sale_job_matches_interval_join(spark, split_root):
     assert rows(got.select(*sales.SALE_COLUMNS).collect()) == rows(expected.collect())
 
 
+def test_redelivered_order_does_not_extend_the_join(spark, scratch_dir):
+    """The hour counts from an order's first arrival, however many batches lie between."""
+    batches = [
+        [entry(1, "order_info", "INSERT", [order("o1")], 0)],
+        [entry(2, "order_info", "INSERT", [order("o2")], 400)],
+        [entry(3, "order_info", "INSERT", [order("o1")], 750)],
+        [entry(4, "order_detail", "INSERT", [line("l2", "o2")], 1800)],
+        [entry(5, "order_detail", "INSERT", [line("l2", "o2")], 2700)],
+        [entry(6, "order_detail", "INSERT", [line("l1", "o1")], 3900)],
+    ]
+    for batch in batches:
+        changes(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/db_changes.parquet")
+    got = streaming.sale_detail_job(spark, scratch_dir, max_files_per_trigger=1).collect()
+    assert [(r.order_detail_id, r.order_id, r.user_level) for r in got] == [("l2", "o2", None)]
+
+
 JOB_SQL = {
     "order_job": streaming.ORDER_JOB_SQL,
     "sale_detail_job": streaming.SALE_DETAIL_JOB_SQL,
