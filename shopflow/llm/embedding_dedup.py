@@ -1,9 +1,11 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-Vectors become binary codes: centred on the mean, rotated, and reduced to signs.  The
-rotation is learned by iterative quantisation, which turns the axes until the signs lose as
-little as possible.  Codes are cut into substrings, each the key of a table of its own;
-vectors that share a key in any table are compared by the cosine of the original vectors.
+Vectors become binary codes: rotated, and reduced to signs.  The rotation is learned by
+iterative quantisation, which turns the axes until the signs of the vectors, less their
+mean, lose as little as possible.  The codes themselves keep the mean: how often two signs
+agree then follows from the cosine alone, wherever the vectors lie.  Codes are cut into
+substrings, each the key of a table of its own; vectors that share a key in any table are
+compared by the cosine of the original vectors.
 
 Substrings get longer as the collection grows, so that keys stay selective, and there are
 as many tables as it takes to find 97 % of the pairs right at the threshold (closer pairs
@@ -77,7 +79,7 @@ def with_keys(nodes: DataFrame, bits: int, tables: int, width: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                signs = (unit(_matrix(batch["vector"]).astype(float)) - centre) @ rotations > 0
+                signs = unit(_matrix(batch["vector"]).astype(float)) @ rotations > 0
                 keys = signs.reshape(batch.num_rows, tables, bits) @ powers
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))], names=[*batch.schema.names, "keys"])
 

@@ -45,6 +45,20 @@ def test_recall_right_at_the_threshold(spark, scratch_dir):
     assert out.where("n_links = 1").count() >= 0.9 * len(rows)
 
 
+def test_near_vectors_share_keys_despite_a_large_common_mean(spark):
+    rng = np.random.default_rng(6)
+    mean = embedding_dedup.unit(rng.normal(size=(1, 64))) * np.sqrt(0.7)
+    first = rng.normal(size=(2000, 64))
+    second = 0.68 * first + np.sqrt(1 - 0.68**2) * rng.normal(size=(2000, 64))
+    x = embedding_dedup.unit(mean + np.sqrt(0.3 / 64) * np.concatenate([first, second]))
+    frame = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "node long, n_rows long, vector array<double>")
+    bits, tables = embedding_dedup.table_plan(len(x), 64)
+    keys = {r.node: np.array(r["keys"]) for r in embedding_dedup.with_keys(frame, bits, tables, 64).collect()}
+    near = [i for i in range(2000) if x[i] @ x[i + 2000] >= 0.9]
+    assert len(near) > 500
+    assert np.mean([(keys[i] == keys[i + 2000]).any() for i in near]) >= embedding_dedup.FOUND
+
+
 def test_empty_table(spark, scratch_dir):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_duplicates(frame, scratch_dir + "/c").count() == 0
