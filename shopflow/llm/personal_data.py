@@ -6,8 +6,9 @@ addresses, payment cards and phone numbers.  Spans that pass are always personal
 Around them, loose generators propose many more, overlapping spans: any longer group of
 digits, any two names joined by a sign for "at".  Gradient-boosted trees score these
 candidates by their format and by what stands around them.  They learn from candidates
-that the strict rules confirm against those they don't, and every kind has a threshold,
-set on candidates kept out of training, above which nearly all are confirmed ones.
+that the strict rules confirm against those they don't, drawn for each kind on its own so
+that rare kinds count too.  Every kind has a threshold, set on all candidates that were not
+drawn, above which nearly all are confirmed ones.
 Candidates above it are personal data written in a way that the rules don't know.
 
 Everything is a column expression, the trees included, so texts never leave Spark's own
@@ -180,31 +181,32 @@ def _read_trees(model: GBTClassificationModel) -> tuple:
 
 
 def fit(docs: DataFrame, rows: int = TRAIN_ROWS) -> SpanModel:
-    """Learn from up to ``rows`` candidates of the documents, chosen by hash.
+    """Learn from up to ``rows`` candidates of each kind, half of them confirmed, chosen by hash.
 
-    A third of them set the thresholds.  A kind with too few confirmed candidates gets no
-    threshold, and without both confirmed and other candidates there are no trees.
+    All others set the thresholds, at least a third.  A kind with too few confirmed ones gets
+    no threshold, and without both confirmed and other candidates there are no trees.
     """
     spans = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", strict_spans(F.col("text")).alias("sure"), candidates(F.col("text")).alias("found")
     )
-    chosen = (
-        spans.select("doc_id", "sure", F.explode("found").alias("c"))
-        .select("c.kind", "c.x", _touches(F.col("sure"), F.col("c")).cast("double").alias("label"), F.xxhash64("doc_id", "c.start", "c.end").alias("h"))
-        .orderBy("h", "x", "label")
-        .limit(rows)
-        .persist()
+    every = spans.select("doc_id", "sure", F.explode("found").alias("c")).select(
+        "c.kind", "c.x", _touches(F.col("sure"), F.col("c")).cast("double").alias("label"), F.xxhash64("doc_id", "c.start", "c.end").alias("h")
     )
+    # The least hash of each slot: a sample of bounded size for every kind and label in one pass.
+    slot = F.pmod(F.xxhash64("h"), F.lit(max(rows // 2, 1)))
+    least = every.where(F.pmod("h", F.lit(3)) > 0).groupBy("kind", "label", slot.alias("slot")).agg(F.min(F.struct("h", "x")).alias("c"))
+    drawn = least.select("label", "c.h", "c.x").persist()
     try:
-        training = chosen.where(F.pmod("h", F.lit(3)) > 0).select("label", array_to_vector("x").alias("features"))
-        if training.select("label").distinct().count() < 2:
+        if drawn.select("label").distinct().count() < 2:
             return SpanModel()
-        trees = _read_trees(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(training.coalesce(1)))
-        scored = chosen.where(F.pmod("h", F.lit(3)) == 0).select("kind", "label", _bin(SpanModel(trees).margin(F.col("x"))).alias("bin"))
+        training = drawn.coalesce(1).sortWithinPartitions("h", "x", "label").select("label", array_to_vector("x").alias("features"))
+        trees = _read_trees(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(training))
+        others = every.join(F.broadcast(drawn.select("h")), "h", "left_anti")
+        scored = others.select("kind", "label", _bin(SpanModel(trees).margin(F.col("x"))).alias("bin"))
         # At most one row per kind and bin.
         bins = scored.groupBy("kind", "bin").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
     finally:
-        chosen.unpersist()
+        drawn.unpersist()
     return SpanModel(trees, _thresholds(bins))
 
 

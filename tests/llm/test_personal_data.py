@@ -68,6 +68,16 @@ def test_trees_add_spans_that_look_like_confirmed_ones(spark):
     assert all(r.spans == "kept" for r in out.values())
 
 
+def test_a_kind_that_is_rare_among_the_candidates_is_learned(spark):
+    # Made-up texts: one address each among a hundred dates.
+    dates = " ".join(f"20{i:02d}-0{1 + i % 9}-1{i % 10}," for i in range(100))
+    docs = spark.createDataFrame([(i, f"{dates} write to name{i}@host{i % 7}.org today") for i in range(300)], "doc_id long, text string")
+    model = personal_data.fit(docs)
+    assert 0 in model.thresholds
+    odd = spark.createDataFrame([(1, "write to name [at] host [dot] org today")], "doc_id long, text string")
+    assert personal_data.redact(odd, model).first().text == "write to <email> today"
+
+
 def test_without_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.fit(docs) == personal_data.SpanModel()
