@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable
+from collections.abc import Mapping
 from sys import getsizeof
 
 # What one entry takes in the hash table itself.
 ENTRY_BYTES = 100
+# Longer keys seldom repeat and are not kept.
+LONGEST_KEY = 128
 
 
 class BoundedCache(dict):
-    """Starts afresh when its keys and values would exceed ``most_bytes``.
+    """Maps strings to results; starts afresh when both would exceed ``most_bytes``."""
 
-    Entries longer than ``longest`` are never kept: long strings seldom repeat.
-    """
-
-    def __init__(self, most_bytes: int, longest: int = 1024):
+    def __init__(self, most_bytes: int):
         super().__init__()
-        self._most, self._longest, self._used = most_bytes, longest, 0
+        self._most, self._used = most_bytes, 0
 
-    def keep(self, key: Hashable, value: object) -> None:
-        size = getsizeof(key) + getsizeof(value)
-        if size > self._longest:
-            return
-        self._used += size + ENTRY_BYTES
+    def keep(self, found: Mapping) -> None:
+        if max(map(len, found), default=0) > LONGEST_KEY:
+            found = {key: value for key, value in found.items() if len(key) <= LONGEST_KEY}
+        size = sum(map(getsizeof, found)) + sum(map(getsizeof, found.values())) + ENTRY_BYTES * len(found)
+        self._used += size
         if self._used > self._most:
             self.clear()
-            self._used = size + ENTRY_BYTES
-        self[key] = value
+            self._used = size
+        if size <= self._most:
+            self.update(found)

@@ -17,13 +17,14 @@ import os
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructType
 
 from shopflow.llm.chunks import ChunkCache
 from shopflow.llm.worker_cache import worker_cache
@@ -39,10 +40,10 @@ _HIDDEN = [b for b in range(256) if b not in _SHOWN]
 _TO_PIECE = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 _FROM_PIECE = {256 + i: b for i, b in enumerate(_HIDDEN)}
 
-# Chunks of text that a worker process remembers, about 200 bytes each.
-CACHE_CHUNKS = 400_000
-# Documents whose ids and bytes a worker holds before it hands them on.
-ROWS_AT_ONCE = 256
+# What a worker process remembers of the chunks that it has met.
+CACHE_BYTES = 64 << 20
+# Bytes of texts that a worker encodes before it hands their ids on.
+BYTES_AT_ONCE = 1 << 20
 
 # Piece types of the sentencepiece model format.
 _NORMAL, _UNKNOWN = 1, 2
@@ -132,20 +133,21 @@ class _Encoder:
         self._whole = {piece: struct.pack("<I", i) for piece, i in model.whole}
         size = self._pieces.get_piece_size() - 1
         self.tokens = [from_piece(self._pieces.id_to_piece(i)) for i in range(size)]
-        self.texts = ChunkCache(self._encode_strings, CACHE_CHUNKS)
+        self.texts = ChunkCache(self._encode_strings, CACHE_BYTES)
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
-        pre_tokens = [[to_piece(p.encode()) for p in self._find(s)] for s in strings]
+        # Most chunks are one word of plain letters, which is a pre-token as it stands.
+        pre_tokens = [[s] if s.isascii() and s[1:].isalpha() else self._find(s) for s in strings]
         distinct = list(set().union(*pre_tokens))
+        pieces = [to_piece(p.encode()) for p in distinct]
         ids = {
-            piece: struct.pack(f"<{len(found)}I", *found)
-            for piece, found in zip(distinct, self._pieces.encode(distinct, num_threads=1))
+            text: self._whole.get(piece) or struct.pack(f"<{len(found)}I", *found)
+            for text, piece, found in zip(distinct, pieces, self._pieces.encode(pieces, num_threads=1))
         }
-        ids.update((p, i) for p, i in self._whole.items() if p in ids)
-        return [b"".join([ids[p] for p in found]) for found in pre_tokens]
+        return [ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found]) for found in pre_tokens]
 
 
 def encode(text: Column, model: BpeModel) -> Column:
@@ -174,20 +176,29 @@ def decode(ids: Column, model: BpeModel) -> Column:
 def round_trip(docs: DataFrame, model: BpeModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Encode each document's whole text and decode the ids again, in one pass.
 
-    Returns the columns ``keep``, ``ids`` and ``decoded`` (both binary) for every row,
-    repeated rows included; a null text counts as empty.
+    Returns for every row, repeated ones included, the columns ``keep``, ``ids`` (binary),
+    ``decoded_sha256`` (of the bytes that the ids decode to) and ``exact`` (they are the
+    text's own).  The decoded bytes stay in the task.  A null text counts as empty.
     """
     rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
-    schema = StructType(docs.select(*keep).schema.fields).add("ids", BinaryType()).add("decoded", BinaryType())
+    schema = StructType(docs.select(*keep).schema.fields).add("ids", BinaryType())
+    schema = schema.add("decoded_sha256", StringType()).add("exact", BooleanType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = worker_cache(_Encoder, model)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                ids = [coder.texts.encode(text.as_py()) for text in part["_text"]]
-                coded = [pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *coded], names=[*keep, "ids", "decoded"])
+            start, coded, size = 0, [], 0
+            for row, text in enumerate(batch["_text"], 1):
+                text = text.as_py()
+                ids, own = coder.texts.encode(text), text.encode()
+                decoded = coder.decode(ids)
+                coded.append((ids, sha256(decoded).hexdigest(), decoded == own))
+                size += len(own)
+                if size > BYTES_AT_ONCE or row == batch.num_rows:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*coded), (pa.binary(), pa.string(), pa.bool_()))]
+                    kept = batch.slice(start, row - start).columns[:-1]
+                    yield pa.RecordBatch.from_arrays([*kept, *columns], names=schema.names)
+                    start, coded, size = row, [], 0
 
     return rows.mapInArrow(run, schema)
 
@@ -199,5 +210,5 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )

@@ -8,10 +8,14 @@ the other, and a chunk that was seen before costs a dictionary lookup.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-# Entries kept per worker process before the cache starts afresh (about 200 bytes each).
-CACHE_ENTRIES = 1_000_000
+from shopflow.llm.bounded_cache import BoundedCache
+
+# What a worker process remembers before its cache starts afresh.
+CACHE_BYTES = 200 << 20
+# Stands for chunks that cannot be encoded on their own.
+_JOIN = False
 
 
 class ChunkCache:
@@ -20,39 +24,37 @@ class ChunkCache:
     ``encode_new`` gets a list of strings and returns the packed ids of each.
     """
 
-    def __init__(self, encode_new: Callable[[Sequence[str]], list[bytes]], entries: int = CACHE_ENTRIES):
+    def __init__(self, encode_new: Callable[[Sequence[str]], list[bytes]], most_bytes: int = CACHE_BYTES):
         self._encode_new = encode_new
-        self._entries = entries
-        self._ids: dict[str, bytes | None] = {}
+        self._ids = BoundedCache(most_bytes)
 
     def encode(self, text: str) -> bytes:
         # A chunk's key leaves out the blank before it; the first chunk has none, which
         # its key marks with a blank of its own (no other key can start with one).
         parts = text.split(" ")
         parts[0] = " " + parts[0]
-        ids = self._ids
-        new = [key for key in set(parts) if key not in ids]
-        if new:
-            if len(ids) > self._entries:
-                ids.clear()
-                new = list(set(parts))
-            self._learn(new)
+        found = list(map(self._ids.get, parts))
+        if None in found:
+            new = self._learn({part for part, ids in zip(parts, found) if ids is None})
+            found = [new[part] if ids is None else ids for part, ids in zip(parts, found)]
+            self._ids.keep(new)
         try:
-            return b"".join(map(ids.__getitem__, parts))
+            return b"".join(found)
         except TypeError:
             return b"".join(self._encode_new(_joined(parts)))
 
-    def _learn(self, keys: list[str]) -> None:
-        plain = []
+    def _learn(self, keys: Iterable[str]) -> dict[str, bytes | bool]:
+        new, plain = {}, []
         for key in keys:
             if key == "" or (key[0] != " " and key[0].isspace()):
                 # White space right after the blank may belong to one pre-token with
                 # white space before it; texts with such chunks are joined up first.
-                self._ids[key] = None
+                new[key] = _JOIN
             else:
                 plain.append(key)
         texts = [key[1:] if key[0] == " " else " " + key for key in plain]
-        self._ids.update(zip(plain, self._encode_new(texts)))
+        new.update(zip(plain, self._encode_new(texts)))
+        return new
 
 
 def _joined(parts: list[str]) -> list[str]:

@@ -60,7 +60,7 @@ class _Counts(BoundedCache):
 
     def __missing__(self, part: str) -> int:
         n = self._count(part)
-        self.keep(part, n)
+        self.keep({part: n})
         return n
 
 

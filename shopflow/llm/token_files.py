@@ -56,7 +56,8 @@ class _Encoder:
         self.texts = ChunkCache(self._encode_strings)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        # The fast form leaves out the offsets, which nothing here needs.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
         """Ids of each string; strings that start with a blank share calls.

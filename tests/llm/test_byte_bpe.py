@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import struct
+from hashlib import sha256
 
 import tiktoken
 
@@ -34,7 +36,7 @@ def test_ids_equal_the_library_and_decode_exactly(spark):
     out = rows(spark, texts)
     for i, text in enumerate(texts):
         assert memoryview(bytes(out[i].ids)).cast("I").tolist() == known.encode_ordinary(text), repr(text[:80])
-        assert bytes(out[i].decoded) == text.encode()
+        assert out[i].exact and out[i].decoded_sha256 == sha256(text.encode()).hexdigest()
 
 
 def test_every_vocabulary_entry_keeps_its_id():
@@ -59,4 +61,8 @@ def test_query_over_the_table(spark, small):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     out = byte_bpe.encoded_documents(spark, small).collect()
     assert len(out) == len(texts)
-    assert all(r.n_tokens == len(known.encode_ordinary(texts[r.doc_id])) for r in out)
+    for r in out:
+        ids = known.encode_ordinary(texts[r.doc_id])
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), sha256(packed).hexdigest())
+        assert r.decoded_sha256 == sha256(texts[r.doc_id].encode()).hexdigest()

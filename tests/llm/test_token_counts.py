@@ -58,9 +58,11 @@ def test_query_over_the_table(spark, small, library):
 
 
 def test_cache_stays_within_its_bytes():
-    cache = BoundedCache(most_bytes=10_000, longest=500)
+    cache = BoundedCache(most_bytes=10_000)
     for i in range(1000):
-        cache.keep(f"key {i}", i)
+        cache.keep({f"key {i}": i})
         assert len(cache) < 70
-    cache.keep("x" * 1000, 1)
+    cache.keep({"x" * 1000: 1})
     assert "x" * 1000 not in cache and "key 999" in cache
+    cache.keep({str(i): b"x" * 100 for i in range(1000)})
+    assert not cache
