@@ -41,9 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
-    coded = byte_bpe.round_trip(docs, byte_bpe.load_model(), ["doc_id", "source", "text"])
-    exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return coded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
+    coded = byte_bpe.round_trip(docs, byte_bpe.load_model(), ["doc_id", "source"])
+    return coded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "exact")
 
 
 STAGES = [
