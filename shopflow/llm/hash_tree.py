@@ -138,10 +138,10 @@ def _with_upper(nodes: DataFrame, above: DataFrame, visit, schema: str) -> DataF
     return blocks.cogroup(above.groupBy("tree", "pos")).applyInArrow(visit, schema)
 
 
-def steps_up(levels: list[DataFrame], above: DataFrame) -> DataFrame:
+def steps_up(levels: list[DataFrame], above: DataFrame | None = None) -> DataFrame:
     """Siblings from the root of every lowest block to the very top: tree, pos, steps.
 
-    ``above`` has the steps that follow on each tree's root: tree, steps.
+    ``above`` has the steps that follow on each tree's root (tree, steps); none if left out.
     """
 
     def node_steps(nodes: pa.Table, upper: pa.Table) -> pa.Table:
@@ -150,7 +150,9 @@ def steps_up(levels: list[DataFrame], above: DataFrame) -> DataFrame:
 
     known = None
     for level in reversed(levels):
-        ends = level.where("size = 1").join(above, "tree").select("tree", "pos", "steps")
+        ends = level.where("size = 1")
+        ends = ends.withColumn("steps", F.expr(f"cast(array() as {STEPS})")) if above is None else ends.join(above, "tree")
+        ends = ends.select("tree", "pos", "steps")
         if known is None:
             known = ends
         else:
@@ -182,13 +184,12 @@ def audit(leaves: DataFrame, folder: str) -> DataFrame:
     ranked = numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest"), "tree", ["source"], f"{folder}/sources")
     top_levels = upper_levels(ranked, f"{folder}/top")
     top = roots(top_levels).first()
-    over_top = spark.range(1).select(F.lit("").alias("tree"), F.expr(f"cast(array() as {STEPS})").alias("steps"))
 
     def source_steps(sources: pa.Table, upper: pa.Table) -> pa.Table:
         sources, steps = _steps(sources, upper)
         return pa.table({"tree": sources["source"], "subroot": sources["digest"], "steps": steps})
 
-    above = _with_upper(ranked, steps_up(top_levels, over_top), source_steps, f"tree string, subroot string, steps {STEPS}")
+    above = _with_upper(ranked, steps_up(top_levels), source_steps, f"tree string, subroot string, steps {STEPS}")
     above.write.parquet(f"{folder}/above")
     above = spark.read.parquet(f"{folder}/above")
     upper = steps_up(levels, above.select("tree", "steps")).join(above.select("tree", "subroot"), "tree")
