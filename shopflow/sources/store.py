@@ -1,10 +1,10 @@
 """Keyed tables on partitioned Parquet: merge a batch of rows into a table.
 
-No table format with ``MERGE`` is assumed.  A merge reads only the partitions the
-batch touches (partition pruning), unions the batch, keeps one row per key by an
-explicit preference, cuts the lineage with a reliable checkpoint, and overwrites
-just those partitions (dynamic partition overwrite).  Replaying the same batch
-gives the same table, so streaming sinks built on it are idempotent.
+No table format with ``MERGE`` is assumed.  Where a stored row can be replaced, a merge
+reads only the parts that the batch touches, unions the batch, keeps one row per key by an
+explicit preference and switches those parts to their new content in one step (see
+:mod:`shopflow.sources.versions`).  Where stored rows always win, new keys are appended.
+Replaying the same batch gives the same table, so streaming sinks built on it are idempotent.
 
 It assumes one writer per table and keys that never move between partitions; a
 ``MERGE``-capable table format can replace :func:`merge_into` behind the same call.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopflow.sources.workspace import checkpoint_root
+from shopflow.sources.versions import VersionedTable
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -32,6 +32,8 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a keyed table with its declared schema (partition values keep their types)."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
+    if table_exists(spark, f"{path}/versions"):
+        return VersionedTable(spark, path, schema, schema.fieldNames()[0]).read()
     return spark.read.schema(schema).parquet(path)
 
 
@@ -58,16 +60,6 @@ def pick_one(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> Da
     return picked.select(*[F.col(k) for k in keys], "_row.*").select(*cols)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -85,23 +77,19 @@ def merge_into(
     otherwise the incoming one.  An empty batch leaves the table untouched.
     """
     columns = [f.name for f in schema.fields]
+    (part,) = partition_cols
     # The batch is read twice (its partitions, then the merge): compute it once.
     batch = batch.select(*columns).persist()
     try:
         # The distinct partition values of one batch (days, hash buckets) are few.
-        touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
         if not touched:
             return
-        checkpoint_root(spark)
-        candidates = batch.withColumn("_origin", F.lit(1))
-        if table_exists(spark, path):
-            stored = read_keyed(spark, path, schema).where(_partition_filter(partition_cols, touched))
-            candidates = stored.withColumn("_origin", F.lit(0)).unionByName(candidates)
+        table = VersionedTable(spark, path, schema, part)
+        stored = table.read(touched).withColumn("_origin", F.lit(0))
+        candidates = stored.unionByName(batch.withColumn("_origin", F.lit(1)))
         tie = F.col("_origin") if stored_wins_ties else -F.col("_origin")
-        merged = pick_one(candidates, keys, [*prefer, tie]).drop("_origin")
-        # Cut the lineage: the partitions being replaced are also being read.
-        merged = merged.checkpoint(eager=True)
-        write_partitions(merged.select(*columns), path, partition_cols)
+        table.replace(pick_one(candidates, keys, [*prefer, tie]).drop("_origin"), touched)
     finally:
         batch.unpersist()
 
@@ -161,4 +149,10 @@ def _partition_filter(partition_cols: Sequence[str], touched: list[tuple]) -> Co
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write ``df`` as the full content of the partitions it covers (backfills)."""
-    write_partitions(df, path, partition_cols)
+    (part,) = partition_cols
+    df = df.persist()
+    try:
+        covered = [r[0] for r in df.select(part).distinct().collect()]
+        VersionedTable(df.sparkSession, path, df.schema, part).replace(df, covered)
+    finally:
+        df.unpersist()

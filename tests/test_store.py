@@ -1,7 +1,11 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopflow.sources import store
+from shopflow.sources.versions import VersionedTable
 
 SCHEMA = StructType([StructField("k", StringType()), StructField("v", LongType()), StructField("day", StringType())])
 
@@ -28,3 +32,36 @@ def test_merge_into_replaces_by_preference(spark, scratch_dir):
     store.merge_into(spark, path, spark.createDataFrame([("a", 3, "d1"), ("b", 7, "d1")], SCHEMA), SCHEMA, ["k"], ["day"], [F.col("v")])
     store.merge_into(spark, path, spark.createDataFrame([("a", 4, "d1")], SCHEMA), SCHEMA, ["k"], ["day"], [F.col("v")])
     assert _rows(spark, path) == [("a", 3, "d1"), ("b", 7, "d1")]
+
+
+def _merge(spark, path, rows, prefer="v"):
+    batch = spark.createDataFrame(rows, SCHEMA)
+    store.merge_into(spark, path, batch, SCHEMA, ["k"], ["day"], [F.col(prefer)])
+
+
+def test_merge_broken_off_half_way_loses_nothing(spark, scratch_dir, monkeypatch):
+    path = scratch_dir + "/b"
+    _merge(spark, path, [("a", 5, "d1"), ("b", 6, None)])
+    before = store.read_keyed(spark, path, SCHEMA)
+
+    def fail(*args):
+        raise OSError("made-up failure between writing rows and switching to them")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_commit", fail)
+        with pytest.raises(OSError):
+            _merge(spark, path, [("a", 1, "d1"), ("c", 1, "d2")])
+    assert sorted(before.collect(), key=str) == sorted(store.read_keyed(spark, path, SCHEMA).collect(), key=str)
+    _merge(spark, path, [("a", 1, "d1")])
+    assert sorted(map(tuple, store.read_keyed(spark, path, SCHEMA).collect())) == [("a", 1, "d1"), ("b", 6, None)]
+
+
+def test_old_versions_are_removed_and_batches_remembered(spark, scratch_dir):
+    path = scratch_dir + "/v"
+    for v in range(9, 3, -1):
+        _merge(spark, path, [("a", v, "d1")])
+    assert len(os.listdir(path + "/data")) == 2
+    table = VersionedTable(spark, path, SCHEMA, "day")
+    table.append(spark.createDataFrame([("z", 1, "d1")], SCHEMA), batch=("job", 3))
+    assert table.applied("job", 3) and not table.applied("job", 4) and not table.applied("other", 3)
+    assert _rows(spark, path) == [("a", 4, "d1"), ("z", 1, "d1")]
