@@ -23,6 +23,7 @@ from shopflow.functions.core import (
     text_hour,
     utc_date,
     utc_hour,
+    utc_text_ms,
     user_age,
 )
 
@@ -44,5 +45,6 @@ __all__ = [
     "text_hour",
     "utc_date",
     "utc_hour",
+    "utc_text_ms",
     "user_age",
 ]

@@ -109,6 +109,14 @@ def strict_datetime_ok(text: Column | str) -> Column:
     )
 
 
+def utc_text_ms(text: Column | str) -> Column:
+    """Epoch milliseconds of text written exactly yyyy-MM-dd HH:mm:ss, read as UTC; else null."""
+    t = _col(text)
+    hours, minutes, seconds = (F.substring(t, start, 2).cast("long") for start in (12, 15, 18))
+    total = F.unix_date(text_date(t)) * F.lit(86_400) + hours * 3600 + minutes * 60 + seconds
+    return F.when(strict_datetime_ok(t), total * 1000)
+
+
 def strict_date(text: Column | str) -> Column:
     """The date of text written exactly yyyy-MM-dd, or null ('0000-00-00', '2024-02-30', null)."""
     t = _col(text)

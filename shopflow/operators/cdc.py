@@ -58,6 +58,23 @@ def flatten(routed: DataFrame) -> DataFrame:
     )
 
 
+def row_images(changes: DataFrame, database: str = SUBSCRIBED_DATABASE) -> DataFrame:
+    """Every changed row of the subscribed database, whatever its table or event type.
+
+    ``before`` and ``after`` map column names to texts and are null for an empty image.
+    Changes follow each other by (change_id, row_no).
+    """
+
+    def image(side: str) -> Column:
+        return F.when(F.size(f"row.{side}") > 0, F.map_from_entries(f"row.{side}")).alias(side)
+
+    rows = row_filter(changes, database).select(
+        "change_id", "table_name", "event_type", "executed_at", "arrival_ts", F.posexplode("rows").alias("pos", "row")
+    )
+    return rows.select("change_id", (F.col("pos") + 1).cast("int").alias("row_no"), "table_name", "event_type",
+                       "executed_at", "arrival_ts", image("before"), image("after"))
+
+
 def forward(changes: DataFrame) -> DataFrame:
     """Entries -> published messages: filter, route and flatten in one step."""
     return flatten(route(row_filter(changes)))
@@ -78,7 +95,7 @@ def _with_fields(messages: DataFrame, names: list[str]) -> DataFrame:
 
 ORDER_COLUMNS = [
     "id", "province_id", "consignee_tel", "order_status", "payment_way", "user_id",
-    "total_amount", "create_time",
+    "total_amount", "create_time", "expire_time",
 ]
 
 
@@ -113,6 +130,7 @@ def parse_order(messages: DataFrame) -> DataFrame:
         "create_time",
         text_date("create_time").alias("create_date"),
         text_hour("create_time").alias("create_hour"),
+        "expire_time",
         "arrival_ts",
         "change_id",
         "row_no",

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-
+    BooleanType,
+    DataType,
     DateType,
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -127,3 +129,26 @@ HOURLY_REPORT = StructType(
     ]
 )
 
+
+def columns(**types: DataType) -> StructType:
+    """A schema from column names and types."""
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+
+_TEXT, _LONG, _INT, _DATE, _TIME = StringType(), LongType(), IntegerType(), DateType(), TimestampType()
+
+# The newest change of every row of a copied source table.
+COPIED_ROW = columns(table_name=_TEXT, id=_TEXT, row_values=MapType(_TEXT, _TEXT), change_id=_LONG, row_no=_INT,
+                     deleted=BooleanType(), bucket=_INT)
+
+PROFILE_CHANGE = columns(id=_TEXT, change_id=_LONG, row_no=_INT, login_name=_TEXT, user_level=_TEXT, birthday=_DATE,
+                         gender=_TEXT, executed_at=_TIME, deleted=BooleanType(), bucket=_INT)
+
+PROFILE_VERSION = columns(id=_TEXT, version=_INT, login_name=_TEXT, user_level=_TEXT, birthday=_DATE, gender=_TEXT,
+                          valid_from=_TIME, valid_to=_TIME, bucket=_INT)
+
+# ``known`` places the stored copy of an order among its copies; null while only payments have come.
+ORDER_TIMES = columns(id=_TEXT, kept=columns(user_id=_TEXT, expires_ms=_LONG),
+                      known=columns(arrival_ts=_TIME, change_id=_LONG, row_no=_INT), paid_ms=_LONG, bucket=_INT)
+
+VISIT = columns(mid=_TEXT, start_ms=_LONG, end_ms=_LONG, logs=_LONG, uids=ArrayType(_TEXT), pgids=ArrayType(_TEXT), day=_DATE)

@@ -28,6 +28,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    if not table_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return sorted(f.getPath().getName() for f in listed)
+
+
 def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a keyed table with its declared schema (partition values keep their types)."""
     if not table_exists(spark, path):

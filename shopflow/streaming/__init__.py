@@ -9,10 +9,6 @@ call the ``start_*`` functions of :mod:`shopflow.streaming.jobs` with
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,38 +19,10 @@ from shopflow.plans import inputs
 from shopflow.plans import sales as _sales
 from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, LOG_FEED, ORDER_TABLE, SALE, USER_STATE, USER_TABLE
 from shopflow.sources import store
-from shopflow.sources.tables import stream_table, table_path
+from shopflow.sources.tables import stream_table
 from shopflow.sources.workspace import new_run_dir
 from shopflow.streaming import jobs
-from shopflow.streaming.runner import REPLAY_TRIGGER, run_to_end
-
-# Input bytes per state partition of a replay.
-BYTES_PER_STATE_PARTITION = 128 << 20
-
-
-@contextmanager
-def replay_partitions(spark: SparkSession, root: str, *tables: str) -> Iterator[int]:
-    """Size the shuffle and state partitions of a replay to its input, then restore the setting.
-
-    A streaming query fixes its state partition count when its checkpoint is
-    created; a replay starts a fresh checkpoint, so it can follow the input size
-    (at least one partition per core) instead of a session-wide default.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    size = 0
-    for name in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        size += path.getFileSystem(conf).getContentSummary(path).getLength()
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_STATE_PARTITION))
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield partitions
-    finally:
-        spark.conf.set(key, previous)
-
+from shopflow.streaming.runner import REPLAY_TRIGGER, replay_partitions, run_to_end
 
 TOPIC_SCHEMA_LOGS = "log_offset bigint, value string, log_date date, topic string, batch long"
 TOPIC_SCHEMA_CHANGES = "change_id bigint, row_no int, value string, arrival_ts timestamp, topic string, batch long"

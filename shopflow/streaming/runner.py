@@ -9,12 +9,16 @@ re-run after a failure leaves the outputs as they were.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopflow.sources.tables import table_path
+
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 REPLAY_TRIGGER = {"availableNow": True}
 
@@ -65,3 +69,31 @@ def write_batch(
         .format(fmt)
         .save(path)
     )
+
+
+# Input bytes per state partition of a replay.
+BYTES_PER_STATE_PARTITION = 128 << 20
+
+
+@contextmanager
+def replay_partitions(spark: SparkSession, root: str, *tables: str) -> Iterator[int]:
+    """Size the shuffle and state partitions of a replay to its input, then restore the setting.
+
+    A streaming query fixes its state partition count when its checkpoint is
+    created; a replay starts a fresh checkpoint, so it can follow the input size
+    (at least one partition per core) instead of a session-wide default.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    size = 0
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        size += path.getFileSystem(conf).getContentSummary(path).getLength()
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_STATE_PARTITION))
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield partitions
+    finally:
+        spark.conf.set(key, previous)
