@@ -7,6 +7,7 @@ per row.
 
 from shopflow.functions.core import (
     DECIMAL_TEXT,
+    MS_PER_DAY,
     alert_day,
     alert_id,
     clean_decimal_text,
@@ -29,6 +30,7 @@ from shopflow.functions.core import (
 
 __all__ = [
     "DECIMAL_TEXT",
+    "MS_PER_DAY",
     "alert_day",
     "alert_id",
     "clean_decimal_text",

@@ -80,6 +80,11 @@ def forward(changes: DataFrame) -> DataFrame:
     return flatten(route(row_filter(changes)))
 
 
+def messages(source: DataFrame) -> DataFrame:
+    """Messages of the change topics: as they are if read from topics, or made from change entries."""
+    return source if "value" in source.columns else forward(source)
+
+
 def _fields(messages: DataFrame) -> Column:
     if "fields" in messages.columns:
         return F.col("fields")

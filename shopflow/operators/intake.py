@@ -131,14 +131,22 @@ def parse_event(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
 def routed_messages(parsed: DataFrame) -> DataFrame:
     """What the intake publishes: one stamped message per routed log."""
     return stamped_value(parsed.where(F.col("topic").isNotNull())).select(
-        "log_offset", "topic", "value", utc_date("ts").alias("log_date")
+        "log_offset", "topic", "value", utc_date("ts").alias("log_date"), *[c for c in ["arrival_ts"] if c in parsed.columns]
     )
 
 
+def from_topic(messages: DataFrame) -> DataFrame:
+    """Published logs in the form of the log feed; the stamped time is when the server received them."""
+    stamp = F.get_json_object("value", "$.ts").cast("long")
+    return messages.select("log_offset", F.lit(None).cast("int").alias("partition_no"), F.col("value").alias("body"),
+                           F.timestamp_millis(stamp).alias("received_at"), "arrival_ts")
+
+
 def stamped_logs(parsed: DataFrame) -> DataFrame:
     """Parsed logs reduced to what the intake outputs need, stamped once."""
     return stamped_value(parsed).select(
-        "log_offset", "body", "received_at", "is_object", "ts", "topic", "reason", "value"
+        "log_offset", "body", "received_at", "is_object", "ts", "topic", "reason", "value",
+        *[c for c in ["arrival_ts"] if c in parsed.columns],
     )
 
 

@@ -62,3 +62,17 @@ def retried_logs(parsed: DataFrame, within_s: int = 10) -> DataFrame:
         .agg(F.count_if("retry").alias("retries"), F.count(F.lit(1)).alias("rows"))
         .where(F.col("retries") > 0)
     )
+
+
+def alert_latency(writes: DataFrame, target_s: int = 5) -> DataFrame:
+    """Delay of each alert row that the table ended with, from the end of its window to its writing.
+
+    The latest window of an alert counts; of repeated writes of it the earliest.
+    """
+    final = writes.groupBy("alert_id").agg(
+        F.min_by(F.struct("mid", "ts", "written_at"), F.struct(-F.col("ts"), "written_at", "write_id")).alias("w")
+    )
+    window_end = F.timestamp_millis(F.col("w.ts") + 1)
+    late = F.unix_micros("w.written_at") - F.unix_micros(window_end)
+    return final.select("alert_id", "w.mid", window_end.alias("window_end"), "w.written_at",
+                        (late / 1_000_000).alias("latency_s"), (late <= target_s * 1_000_000).alias("on_time"))

@@ -122,3 +122,15 @@ DAILY_KPIS_SQL = (
     "coalesce(amount, 0.0) AS amount, coalesce(first_orders, 0) AS first_orders, coalesce(alerts, 0) AS alerts "
     "FROM days LEFT JOIN dau USING (day) LEFT JOIN nm USING (day) LEFT JOIN o USING (day) LEFT JOIN a USING (day)"
 )
+
+
+def alert_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long after their window alert rows were written, against the target of 5 seconds."""
+    return monitoring.alert_latency(read_table(spark, root, "alert_writes"))
+
+
+ALERT_LATENCY_SQL = """
+SELECT alert_id, mid, make_timestamp((ts + 1) * 1000) AS window_end, written_at,
+  (epoch_us(written_at) - (ts + 1) * 1000) / 1000000.0 AS latency_s, epoch_us(written_at) - (ts + 1) * 1000 <= 5000000 AS on_time
+FROM (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY ts DESC, written_at, write_id) AS n FROM alert_writes) WHERE n = 1
+"""

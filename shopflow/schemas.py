@@ -152,3 +152,10 @@ ORDER_TIMES = columns(id=_TEXT, kept=columns(user_id=_TEXT, expires_ms=_LONG),
                       known=columns(arrival_ts=_TIME, change_id=_LONG, row_no=_INT), paid_ms=_LONG, bucket=_INT)
 
 VISIT = columns(mid=_TEXT, start_ms=_LONG, end_ms=_LONG, logs=_LONG, uids=ArrayType(_TEXT), pgids=ArrayType(_TEXT), day=_DATE)
+
+# Orders and lines that the sale job remembers: the first copy to arrive of each.
+SALE_SIDE = columns(
+    kind=_TEXT, id=_TEXT, order_id=_TEXT, arrival_ts=_TIME, change_id=_LONG, row_no=_INT,
+    placed=columns(user_id=_TEXT, order_status=_TEXT, create_time=_TEXT, create_date=_DATE),
+    line=columns(sku_id=_TEXT, sku_name=_TEXT, order_price=DoubleType()), bucket=_INT,
+)

@@ -24,7 +24,7 @@ from shopflow.sources.workspace import new_run_dir
 from shopflow.streaming import jobs
 from shopflow.streaming.runner import REPLAY_TRIGGER, replay_partitions, run_to_end
 
-TOPIC_SCHEMA_LOGS = "log_offset bigint, value string, log_date date, topic string, batch long"
+TOPIC_SCHEMA_LOGS = "log_offset bigint, value string, log_date date, arrival_ts timestamp, topic string, batch long"
 TOPIC_SCHEMA_CHANGES = "change_id bigint, row_no int, value string, arrival_ts timestamp, topic string, batch long"
 
 
@@ -108,16 +108,12 @@ def coupon_alert_job(spark: SparkSession, root: str, max_files_per_trigger: int
 def sale_detail_job(
     spark: SparkSession, root: str, as_of: str = inputs.REPORT_DATE, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Replay the change feed through the user-history and sale jobs; return the sale table."""
+    """Replay the change feed through the sale job; return the sale table."""
     run = new_run_dir(spark, "sale_detail_job")
     out = f"{run}/out"
     with replay_partitions(spark, root, "db_changes"):
-        run_to_end(jobs.start_user_history(stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True), f"{out}/user_history", f"{run}/cp_users"))
-    # Not spread: within a micro-batch the join's deduplication keeps the first copy
-    # it meets, which is then the earliest arrival of a redelivered order or line.
-    sales_stream = stream_table(spark, root, "db_changes", max_files_per_trigger)
-    with replay_partitions(spark, root, "db_changes"):
-        run_to_end(jobs.start_sales(sales_stream, out, f"{run}/cp_sales", as_of))
+        stream = stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True)
+        run_to_end(jobs.start_sales(stream, out, f"{run}/checkpoint", as_of))
     return store.read_keyed(spark, f"{out}/sales", SALE).select(*SALE.fieldNames())
 
 

@@ -16,8 +16,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopflow.functions import text_date, user_age
 from shopflow.operators import actives, alerts, cdc, intake, orders, sales
-from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, ORDER_TABLE, SALE, USER_STATE, USER_TABLE
+from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, ORDER_TABLE, SALE, SALE_SIDE, USER_STATE, USER_TABLE
 from shopflow.sources import store
+from shopflow.sources.versions import VersionedTable
 from shopflow.streaming.runner import start, write_batch
 
 # Logs arriving later than this after their receive time are ignored by the jobs.
@@ -25,8 +26,9 @@ DAU_MAX_LATENESS = "24 hours"
 ALERT_MAX_LATENESS = "10 seconds"
 # Order lines join orders that arrive at most this long before or after them.
 SALE_JOIN_BOUND_S = sales.ONE_HOUR
-# How far the change feed may trail its latest arrival time, and how long the ids of orders
-# and lines are remembered.  It must exceed the delay of any redelivered copy.
+# An order or line can be joined for an hour, and change entries can come two hours out of order.
+JOINABLE = "3 hours"
+# How long its id is remembered.  It must exceed the delay of any redelivered copy.
 ARRIVAL_SLACK = "6 hours"
 
 
@@ -150,7 +152,7 @@ def start_orders(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        messages = cdc.forward(batch).persist()
+        messages = cdc.messages(batch).persist()
         try:
             write_batch(cdc.order_rejects(messages), rejects, batch_id)
             parsed = cdc.parse_order(messages)
@@ -224,39 +226,27 @@ def flush_row(spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------- sale detail
 
 
-def sale_stream(changes: DataFrame) -> DataFrame:
-    """Stream-stream inner join of order lines to orders arriving within an hour either way.
-
-    Both sides are deduplicated by id within the watermark, so redelivered orders
-    and lines join once; the time bound lets Spark evict each side's state.
-    """
-    messages = cdc.forward(changes)
-    valid = cdc.order_messages(messages).where(F.col("reason").isNull())
-    order_rows = (
-        valid.select(
-            "id", "user_id", "order_status", "create_time",
-            text_date("create_time").alias("create_date"), "arrival_ts",
-        )
-        .withWatermark("arrival_ts", ARRIVAL_SLACK)
-        .dropDuplicatesWithinWatermark(["id"])
+def sale_sides(messages: DataFrame) -> DataFrame:
+    """Valid orders and order lines in one form, placed by a hash of the order id."""
+    placed = cdc.order_messages(messages).where(F.col("reason").isNull()).select(
+        F.lit("order").alias("kind"), "id", F.col("id").alias("order_id"), "arrival_ts", "change_id", "row_no",
+        F.struct("user_id", "order_status", "create_time", text_date("create_time").alias("create_date")).alias("placed"),
+        F.lit(None).cast(SALE_SIDE["line"].dataType).alias("line"),
     )
-    line_rows = (
-        cdc.order_detail_rows(messages)
-        .withWatermark("arrival_ts", ARRIVAL_SLACK)
-        .dropDuplicatesWithinWatermark(["id"])
+    lines = cdc.order_detail_rows(messages).select(
+        F.lit("line").alias("kind"), "id", "order_id", "arrival_ts", "change_id", "row_no",
+        F.lit(None).cast(SALE_SIDE["placed"].dataType).alias("placed"),
+        F.struct("sku_id", "sku_name", "order_price").alias("line"),
     )
-    joined = sales.sale_interval_join(order_rows, line_rows, SALE_JOIN_BOUND_S, SALE_JOIN_BOUND_S, keep_arrivals=True)
-    return joined
-
+    known = placed.union(lines).where(F.col("id").isNotNull() & F.col("order_id").isNotNull())
+    return known.withColumn("bucket", orders.state_bucket(F.col("order_id")))
 
-def start_user_history(changes: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append every user message to a history table (for as-of buyer lookups)."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        users = cdc.parse_user(cdc.forward(batch)).where(F.col("id").isNotNull())
-        write_batch(users.withColumn("bucket", orders.state_bucket(F.col("id"))), table, batch_id, ["bucket"])
-
-    return start(changes, checkpoint, append, trigger)
+def joined_sales(sides: DataFrame) -> DataFrame:
+    """Sales among remembered orders and lines, with the arrival times of both."""
+    placed = sides.where(F.col("placed").isNotNull()).select("id", "placed.*", "arrival_ts")
+    lines = sides.where(F.col("line").isNotNull()).select("id", "order_id", "line.*", "arrival_ts")
+    return sales.sale_interval_join(placed, lines, SALE_JOIN_BOUND_S, SALE_JOIN_BOUND_S, keep_arrivals=True)
 
 
 def users_as_of(sale_rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -277,39 +267,55 @@ def users_as_of(sale_rows: DataFrame, history: DataFrame) -> DataFrame:
 def start_sales(
     changes: DataFrame, out: str, checkpoint: str, as_of: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Join, enrich with the buyer known at that time, and store sales keyed on line id by dt."""
+    """Join orders and lines, add the buyer as known when the sale formed, and store sales by dt.
+
+    The first copy to arrive of every order and line is kept in ``out/waiting``, whatever
+    order a batch delivers copies in.  User messages are stored before the batch's sales are
+    made.  The state is written last, so a batch that is repeated finds its sales stored.
+    """
     history_path, table = f"{out}/user_history", f"{out}/sales"
-    # Stated, since the history folder has no files until a first user message arrives.
-    history_schema = cdc.parse_user(cdc.forward(changes)).schema.add("bucket", "integer")
+    history_schema = cdc.parse_user(cdc.messages(changes)).schema.add("bucket", "integer")
 
     def store_sales(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist()
+        waiting = VersionedTable(spark, f"{out}/waiting", SALE_SIDE, "bucket")
+        messages = cdc.messages(batch).persist()
+        users = cdc.parse_user(messages).where(F.col("id").isNotNull())
+        write_batch(users.withColumn("bucket", orders.state_bucket(F.col("id"))), history_path, batch_id, ["bucket"])
+        new = sale_sides(messages).persist()
+        held = [messages, new]
         try:
-            if store.table_exists(spark, history_path):
-                # Read only the history buckets of this batch's buyers (partition pruning).
-                buckets = rows.where(F.col("user_id").isNotNull()).select(
-                    orders.state_bucket(F.col("user_id")).alias("bucket")
-                ).distinct()
-                history = store.read_buckets(spark, history_path, buckets, schema=history_schema)
-                attrs = users_as_of(rows, history)
-                enriched = rows.join(attrs, "order_detail_id", "left").select(
-                    *sales.SALE_COLUMNS,
-                    F.when(F.col("gender") != "", F.col("gender")).alias("user_gender"),
-                    "user_level",
-                    user_age("birthday", as_of).alias("user_age"),
-                )
-            else:
-                enriched = rows.select(
-                    *sales.SALE_COLUMNS,
-                    *[F.lit(None).cast(t).alias(c) for c, t in
-                      (("user_gender", "string"), ("user_level", "string"), ("user_age", "int"))],
-                )
+            found = new.groupBy("bucket").agg(F.max(F.unix_micros("arrival_ts"))).collect()
+            if not found:
+                return
+            buckets = [bucket for bucket, _ in found]
+            clock = max([latest for _, latest in found] + [waiting.current().notes.get("clock", 0)])
+            first = store.pick_one(
+                waiting.read(buckets).unionByName(new), ["kind", "id"], [F.col("arrival_ts"), F.col("change_id"), F.col("row_no")]
+            ).persist()
+            held.append(first)
+            rows = joined_sales(first.join(new.select("order_id").distinct(), "order_id", "left_semi")).persist()
+            held.append(rows)
+            attrs = users_as_of(rows, spark.read.schema(history_schema).parquet(history_path))
+            enriched = rows.join(attrs, "order_detail_id", "left").select(
+                *sales.SALE_COLUMNS,
+                F.when(F.col("gender") != "", F.col("gender")).alias("user_gender"),
+                "user_level",
+                user_age("birthday", as_of).alias("user_age"),
+            )
             store.insert_new(spark, table, enriched, SALE, ["order_detail_id"], ["dt"])
+
+            def within(span: str):
+                return F.col("arrival_ts") >= F.timestamp_micros(F.lit(clock)) - F.expr(f"INTERVAL {span}")
+
+            joinable = [F.when(within(JOINABLE), F.col(c)).alias(c) for c in ("placed", "line")]
+            kept = first.where(within(ARRIVAL_SLACK)).select(*[c for c in first.columns if c not in ("placed", "line")], *joinable)
+            waiting.replace(kept, buckets, notes={"clock": clock})
         finally:
-            rows.unpersist()
+            for frame in held:
+                frame.unpersist()
 
-    return start(sale_stream(changes), checkpoint, store_sales, trigger)
+    return start(changes, checkpoint, store_sales, trigger)
 
 
 # ---------------------------------------------------------------- user table
@@ -319,7 +325,7 @@ def start_user_table(changes: DataFrame, table: str, checkpoint: str, trigger: d
     """Keep the newest message of each user: keyed merge where the higher (change_id, row_no) wins."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        users = cdc.parse_user(cdc.forward(batch)).where(F.col("id").isNotNull())
+        users = cdc.parse_user(cdc.messages(batch)).where(F.col("id").isNotNull())
         rows = users.withColumn("bucket", orders.state_bucket(F.col("id")))
         store.merge_into(batch.sparkSession, table, rows, USER_TABLE, ["id"], ["bucket"],
                          [-F.col("change_id"), -F.col("row_no")])

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["log_feed", "db_changes", "provinces", "ordered_users", "dau_stored"]
+TABLES = ["log_feed", "db_changes", "provinces", "ordered_users", "dau_stored", "sku_categories", "alert_writes"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
