@@ -116,14 +116,14 @@ def order_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_order(messages: DataFrame) -> DataFrame:
-    """Valid orders, one per id (earliest arrival, then lowest change_id and row_no).
+def order_copies(messages: DataFrame) -> DataFrame:
+    """Valid orders, every delivered copy.
 
     The phone is masked here, once; the amount becomes a double; date and hour
     come from the creation time text.
     """
     valid = order_messages(messages).where(F.col("reason").isNull())
-    typed = valid.select(
+    return valid.select(
         "id",
         "user_id",
         "province_id",
@@ -140,7 +140,11 @@ def parse_order(messages: DataFrame) -> DataFrame:
         "change_id",
         "row_no",
     )
-    return pick_one(typed, ["id"], [F.col("arrival_ts"), F.col("change_id"), F.col("row_no")])
+
+
+def parse_order(messages: DataFrame) -> DataFrame:
+    """Valid orders, one per id (earliest arrival, then lowest change_id and row_no)."""
+    return pick_one(order_copies(messages), ["id"], [F.col("arrival_ts"), F.col("change_id"), F.col("row_no")])
 
 
 ORDER_OUTPUT = [

@@ -51,10 +51,23 @@ def seed_state(spark: SparkSession, path: str, ordered_users: DataFrame) -> None
     merge_state(spark, path, ordered_users.withColumn("bucket", ops.state_bucket(F.col("user_id"))))
 
 
-def order_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The order table after upserting every parsed order."""
+def order_upsert(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+    """The order table after upserting every delivered copy, in batches by arrival time.
+
+    The last batch is applied twice, as after a restart, which leaves the table as it is.
+    """
     path = new_run_dir(spark, "order_upsert") + "/orders"
-    merge_orders(spark, path, flagged_orders(spark, root))
+    flags = flagged_orders(spark, root).select("id", "if_first_order")
+    copies = cdc.order_copies(inputs.messages(spark, root)).join(flags, "id").persist()
+    try:
+        first, last = copies.agg(*[F.unix_micros(f("arrival_ts")) for f in (F.min, F.max)]).first()
+        if first is not None:
+            span = (last - first) // batches + 1
+            number = F.floor((F.unix_micros("arrival_ts") - first) / span)
+            for batch in [*range(batches), batches - 1]:
+                merge_orders(spark, path, copies.where(number == batch))
+    finally:
+        copies.unpersist()
     return store.read_keyed(spark, path, ORDER_TABLE).select(*ORDER_UPSERT_COLUMNS)
 
 
