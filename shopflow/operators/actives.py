@@ -3,7 +3,7 @@ stored table, and the device-level activity summaries built on the same logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.schemas import DAU_COLUMNS
@@ -123,17 +123,14 @@ def merged_dau(stored: DataFrame, first: DataFrame) -> DataFrame:
 def device_retention(dau: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
     """Per day: active devices, and how many of them are active again ``k`` days later.
 
-    Each offset is an equi-join of the DAU keys with themselves on (mid, day + k);
-    keys are distinct per device and day, so no join key is hot.
+    Counts and rates are null where the later day lies after the last day of the table.
+    Each device's days are gathered once, at most one entry per calendar day.
     """
-    keys = dau.select("mid", F.col("log_date").alias("day")).distinct()
-    out = keys
-    for k in offsets:
-        later = keys.select("mid", F.date_sub("day", k).alias("day"), F.lit(True).alias(f"_back_{k}"))
-        out = out.join(later, ["mid", "day"], "left")
-    aggs = [F.count(F.lit(1)).alias("devices")]
-    for k in offsets:
-        aggs.append(F.count_if(F.col(f"_back_{k}").isNotNull()).alias(f"returned_{k}d"))
-    daily = out.groupBy("day").agg(*aggs)
-    rates = [(F.col(f"returned_{k}d") / F.col("devices")).alias(f"rate_{k}d") for k in offsets]
-    return daily.select("day", "devices", *[f"returned_{k}d" for k in offsets], *rates)
+    days = dau.groupBy("mid").agg(F.collect_set("log_date").alias("days"))
+    active = days.select("days", F.explode("days").alias("day"))
+    back = [F.count_if(F.array_contains("days", F.date_add("day", k))).alias(f"_back_{k}") for k in offsets]
+    daily = active.groupBy("day").agg(F.count(F.lit(1)).alias("devices"), *back)
+    # One row per day is left here.
+    last = F.max("day").over(Window.partitionBy())
+    known = daily.select("day", "devices", *[F.when(F.date_add("day", k) <= last, F.col(f"_back_{k}")).alias(f"returned_{k}d") for k in offsets])
+    return known.select("*", *[(F.col(f"returned_{k}d") / F.col("devices")).alias(f"rate_{k}d") for k in offsets])

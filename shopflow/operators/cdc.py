@@ -9,6 +9,8 @@ read back from a topic folder only have ``value`` and are parsed from it.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def route(entries: DataFrame) -> DataFrame:
     return entries.withColumn("topic", topic).where(F.col("topic").isNotNull())
 
 
+def entries_of(changes: DataFrame, topic: str) -> DataFrame:
+    """Entries that the rules send to one topic, by plain comparisons that reach the table scan."""
+    rules = [(F.col("table_name") == t) & (F.col("event_type") == e) for t, e, target in ROUTES if target == topic]
+    return changes.where(functools.reduce(lambda a, b: a | b, rules))
+
+
 def flatten(routed: DataFrame) -> DataFrame:
     """One message per non-empty after-image: a flat JSON object of column texts."""
     rows = routed.select(

@@ -24,13 +24,13 @@ def whole_document(body: str) -> Column:
     """``doc``, the parsed text if it is one JSON value and nothing else, in a one-row array.
 
     The parser stops after the first value.  So the text is parsed as the first element of
-    an array whose second one is a mark: whatever else follows the value, the mark is not
-    where it should be.
+    an array whose second and last one is a mark: whatever else follows the value, the mark is
+    not where it should be or not the last.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]')))
 
     def only(both: Column) -> Column:
-        complete = F.try_variant_get(both, "$[1]", "string") == END_MARK
+        complete = (F.try_variant_get(both, "$[1]", "string") == END_MARK) & F.try_variant_get(both, "$[2]", "variant").isNull()
         return F.struct(F.when(complete, F.variant_get(both, "$[0]", "variant")).alias("doc"))
 
     return F.transform(F.array(wrapped), only)

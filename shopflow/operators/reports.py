@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from shopflow.functions import hour_spine, money_sum
 
 
-def report_dates(day: str | _dt.date) -> tuple[_dt.date, _dt.date]:
-    """The report date and the day before; an invalid date raises ValueError."""
+def report_dates(day: str | _dt.date | None = None) -> tuple[_dt.date, _dt.date]:
+    """The report date, today (UTC) if none is given, and the day before; an invalid date raises ValueError."""
+    if day is None:
+        day = _dt.datetime.now(_dt.timezone.utc).date()
     d = _dt.date.fromisoformat(day) if isinstance(day, str) else day
     return d, d - _dt.timedelta(days=1)
 
@@ -21,13 +23,13 @@ def count_rows(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def dau_total(first: DataFrame, day: str) -> DataFrame:
+def dau_total(first: DataFrame, day: str | None = None) -> DataFrame:
     """Active devices on the day: the number of first-startup rows of that date."""
     d, _ = report_dates(day)
     return count_rows(first.where(F.col("log_date") == F.lit(d)), "dau")
 
 
-def dau_hourly(first: DataFrame, day: str) -> DataFrame:
+def dau_hourly(first: DataFrame, day: str | None = None) -> DataFrame:
     """Devices per hour of their first startup on the day; empty hours are absent."""
     d, _ = report_dates(day)
     return first.where(F.col("log_date") == F.lit(d)).groupBy("log_hour").agg(F.count(F.lit(1)).alias("devices"))
@@ -58,25 +60,25 @@ def vs_yesterday(
     )
 
 
-def hourly_vs_yesterday_dau(spark: SparkSession, first: DataFrame, day: str) -> DataFrame:
+def hourly_vs_yesterday_dau(spark: SparkSession, first: DataFrame, day: str | None = None) -> DataFrame:
     return vs_yesterday(spark, first, day, "log_date", "log_hour", lambda cond: F.count_if(cond), 0, "bigint")
 
 
-def hourly_vs_yesterday_orders(spark: SparkSession, orders: DataFrame, day: str) -> DataFrame:
+def hourly_vs_yesterday_orders(spark: SparkSession, orders: DataFrame, day: str | None = None) -> DataFrame:
     return vs_yesterday(
         spark, orders, day, "create_date", "create_hour",
         lambda cond: money_sum(F.when(cond, F.col("total_amount"))), 0.0, "double",
     )
 
 
-def order_amount_total(orders: DataFrame, day: str) -> DataFrame:
+def order_amount_total(orders: DataFrame, day: str | None = None) -> DataFrame:
     """Amount of all orders created on the day, regardless of status; 0.0 for none."""
     d, _ = report_dates(day)
     day_orders = orders.where(F.col("create_date") == F.lit(d))
     return day_orders.agg(F.coalesce(money_sum("total_amount"), F.lit(0.0)).alias("amount"))
 
 
-def order_amount_hourly(orders: DataFrame, day: str) -> DataFrame:
+def order_amount_hourly(orders: DataFrame, day: str | None = None) -> DataFrame:
     """Amount per creation hour on the day; hours without orders are absent."""
     d, _ = report_dates(day)
     return (
@@ -86,7 +88,7 @@ def order_amount_hourly(orders: DataFrame, day: str) -> DataFrame:
     )
 
 
-def new_devices(history: DataFrame, day: str) -> DataFrame:
+def new_devices(history: DataFrame, day: str | None = None) -> DataFrame:
     """Devices whose earliest date in the history (stored and new rows) is the day."""
     d, _ = report_dates(day)
     firsts = history.where(F.col("log_date") <= F.lit(d)).groupBy("mid").agg(F.min("log_date").alias("first_day"))

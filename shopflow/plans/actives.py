@@ -188,9 +188,11 @@ DAU_BACKFILL_SQL = (
 
 # Reference SQL: next-day and next-week return of each day's active devices.
 DEVICE_RETENTION_SQL = (
-    "WITH k AS (SELECT DISTINCT mid, log_date AS day FROM (" + DAU_UPSERT_SQL + ")) "
-    "SELECT a.day, count(*) AS devices, count(b.mid) AS returned_1d, count(c.mid) AS returned_7d, "
-    "count(b.mid) / count(*) AS rate_1d, count(c.mid) / count(*) AS rate_7d FROM k AS a "
+    "WITH k AS (SELECT DISTINCT mid, log_date AS day FROM (" + DAU_UPSERT_SQL + ")), "
+    "r AS (SELECT a.day, count(*) AS devices, "
+    "CASE WHEN a.day + 1 <= (SELECT max(day) FROM k) THEN count(b.mid) END AS returned_1d, "
+    "CASE WHEN a.day + 7 <= (SELECT max(day) FROM k) THEN count(c.mid) END AS returned_7d FROM k AS a "
     "LEFT JOIN k AS b ON b.mid = a.mid AND b.day = a.day + 1 "
-    "LEFT JOIN k AS c ON c.mid = a.mid AND c.day = a.day + 7 GROUP BY a.day"
+    "LEFT JOIN k AS c ON c.mid = a.mid AND c.day = a.day + 7 GROUP BY a.day) "
+    "SELECT *, returned_1d / devices AS rate_1d, returned_7d / devices AS rate_7d FROM r"
 )

@@ -19,7 +19,7 @@ def coupon_alert_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per device and minute."""
-    return ops.coupon_alerts(ops.coupon_alert_windows(inputs.events(spark, root)))
+    return ops.minute_alerts(inputs.events(spark, root))
 
 
 def merge_alerts(spark: SparkSession, path: str, windows: DataFrame) -> None:
@@ -60,12 +60,12 @@ def alert_history(spark: SparkSession, root: str, day: str | None = "20240115")
 
 def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Alerts, devices and accounts per alert day."""
-    return ops.alert_daily_summary(coupon_alerts(spark, root))
+    return ops.alert_daily_summary(ops.minute_alerts(inputs.events(spark, root), list_events=False))
 
 
 def coupon_abuse_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts named in alerts, with their alert and device counts."""
-    return ops.coupon_abuse_accounts(coupon_alerts(spark, root))
+    return ops.coupon_abuse_accounts(ops.minute_alerts(inputs.events(spark, root), list_events=False))
 
 
 # Reference SQL (DuckDB): alerting windows by brute force; every event is placed in

@@ -42,20 +42,22 @@ def events(spark: SparkSession, root: str, first_day: str | None = None, last_da
     return intake.parse_event(logs(spark, root, first_day, last_day))
 
 
-def messages(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.forward(read_table(spark, root, "db_changes"))
+def messages(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    """Change messages of all topics, or of one, for which only its own entries are read."""
+    changes = read_table(spark, root, "db_changes")
+    return cdc.forward(changes if topic is None else cdc.entries_of(changes, topic))
 
 
 def orders(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.parse_order(messages(spark, root))
+    return cdc.parse_order(messages(spark, root, "order_info"))
 
 
 def details(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.parse_order_detail(messages(spark, root))
+    return cdc.parse_order_detail(messages(spark, root, "order_detail"))
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.parse_user(messages(spark, root))
+    return cdc.parse_user(messages(spark, root, "user_info"))
 
 
 def stored_dau(spark: SparkSession, root: str) -> DataFrame:

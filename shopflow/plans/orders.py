@@ -58,7 +58,7 @@ def order_upsert(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
     """
     path = new_run_dir(spark, "order_upsert") + "/orders"
     flags = flagged_orders(spark, root).select("id", "if_first_order")
-    copies = cdc.order_copies(inputs.messages(spark, root)).join(flags, "id").persist()
+    copies = cdc.order_copies(inputs.messages(spark, root, "order_info")).join(flags, "id").persist()
     try:
         first, last = copies.agg(*[F.unix_micros(f("arrival_ts")) for f in (F.min, F.max)]).first()
         if first is not None:

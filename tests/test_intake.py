@@ -28,12 +28,13 @@ def test_route_and_rejects_partition_the_feed(spark):
         (7, '{"type":"startup","mid":"m7"', 7),
         (8, "[1, 2]", 8),
         (9, '"startup"', 9),
+        (10, '{"type":"startup","mid":"m10"},"end of body"', 10),
     ]
     parsed = _parsed(spark, rows)
     routed = {r["log_offset"]: r["topic"] for r in intake.log_route(parsed).collect()}
     rejected = {r["log_offset"]: r["reason"] for r in intake.log_rejects(parsed).collect()}
     assert routed == {1: "startup", 2: "event", 3: "event"}
-    assert rejected == {4: "no_type", 5: "no_type", 6: "no_type", 7: "bad_json", 8: "bad_json", 9: "bad_json"}
+    assert rejected == {4: "no_type", 5: "no_type", 6: "no_type", 7: "bad_json", 8: "bad_json", 9: "bad_json", 10: "bad_json"}
 
 
 def test_parse_event_turns_numbers_into_text(spark):

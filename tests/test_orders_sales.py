@@ -93,4 +93,5 @@ def test_device_retention_next_day_and_week(spark):
     dau = spark.createDataFrame(keys, "mid string, log_date date")
     got = {r["day"]: (r["devices"], r["returned_1d"], r["returned_7d"]) for r in actives.device_retention(dau).collect()}
     assert got[day] == (2, 1, 1)
-    assert got[day + dt.timedelta(days=1)] == (1, 0, 0)
+    assert got[day + dt.timedelta(days=1)] == (1, 0, None)
+    assert got[day + dt.timedelta(days=7)] == (1, None, None)
