@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import hour_spine, money_sum
@@ -158,3 +158,15 @@ def day_hour_spine(spark: SparkSession, first_day: str, last_day: str) -> DataFr
     return day_spine(spark, first_day, last_day).select(
         "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")
     ).select("day", F.lpad(F.col("_h").cast("string"), 2, "0").alias("hour"))
+
+
+def hourly_forecast(report: DataFrame, days: int = 14, least: int = 7) -> DataFrame:
+    """Each hour's expected value: the median of the same hour on up to ``days`` days before.
+
+    ``report`` has one row per metric, day and hour.  The first ``least`` days have too little
+    history and get no forecast.  The median ignores single hours out of line, such as one large order.
+    """
+    before = Window.partitionBy("metric", "hour").orderBy("day").rowsBetween(-days, -1)
+    known = report.withColumn("past", F.array_sort(F.collect_list("value").over(before))).where(F.size("past") >= least)
+    low, high = F.expr("past[int((size(past) - 1) / 2)]"), F.expr("past[int(size(past) / 2)]")
+    return known.select("metric", "day", "hour", ((low + high) / 2).alias("forecast"), "value")

@@ -127,6 +127,11 @@ def hourly_report_table(spark: SparkSession, root: str) -> DataFrame:
     return store.read_keyed(spark, path, HOURLY_REPORT).select(*HOURLY_REPORT.fieldNames())
 
 
+def hourly_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Active devices and order amount expected per hour from the days before, beside the real values."""
+    return reports.hourly_forecast(hourly_report_rows(spark, root))
+
+
 # Reference SQL (DuckDB): order amount created on 2024-01-15, summed exactly.
 ORDER_AMOUNT_TOTAL_SQL = (
     "WITH p AS (" + _changes.PARSE_ORDER_SQL + ") "
@@ -204,3 +209,10 @@ DAU_HOURLY_SQL = (
     "WITH f AS (" + _actives.FIRST_STARTUP_SQL + ") "
     "SELECT log_hour, count(*) AS devices FROM f WHERE log_date = DATE '2024-01-15' GROUP BY log_hour"
 )
+
+# Reference SQL: the median of the same hour on the 14 days before, from the eighth day on.
+HOURLY_FORECAST_SQL = (
+    "SELECT metric, day, hour, forecast, value FROM (SELECT *, "
+    "median(value) OVER w AS forecast, count(*) OVER w AS n FROM (" + HOURLY_REPORT_TABLE_SQL + ") "
+    "WINDOW w AS (PARTITION BY metric, hour ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)) WHERE n >= 7"
+)

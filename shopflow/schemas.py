@@ -159,3 +159,15 @@ SALE_SIDE = columns(
     placed=columns(user_id=_TEXT, order_status=_TEXT, create_time=_TEXT, create_date=_DATE),
     line=columns(sku_id=_TEXT, sku_name=_TEXT, order_price=DoubleType()), bucket=_INT,
 )
+
+DAY_REVISION = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("revision", IntegerType()),
+        StructField("closed_at", TimestampType()),
+        StructField("dau", LongType()),
+        StructField("orders", LongType()),
+        StructField("order_amount", DoubleType()),
+        StructField("close_date", DateType()),
+    ]
+)
