@@ -9,7 +9,7 @@ from shopflow.operators import alerts as ops
 from shopflow.plans import inputs
 from shopflow.schemas import ALERT
 from shopflow.sources import store
-from shopflow.sources.workspace import new_run_dir
+from shopflow.sources.workspace import checkpoint_root, new_run_dir
 
 
 def coupon_alert_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -18,8 +18,10 @@ def coupon_alert_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """One alert per device and minute."""
-    return ops.minute_alerts(inputs.events(spark, root))
+    """One alert per device and minute; the chosen windows are stored, so the feed is read twice in all."""
+    checkpoint_root(spark)
+    events = inputs.events(spark, root)
+    return ops.with_events(ops.last_windows(events).checkpoint(), events)
 
 
 def merge_alerts(spark: SparkSession, path: str, windows: DataFrame) -> None:
@@ -60,12 +62,12 @@ def alert_history(spark: SparkSession, root: str, day: str | None = "20240115")
 
 def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Alerts, devices and accounts per alert day."""
-    return ops.alert_daily_summary(ops.minute_alerts(inputs.events(spark, root), list_events=False))
+    return ops.alert_daily_summary(ops.minute_alerts(inputs.events(spark, root)))
 
 
 def coupon_abuse_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts named in alerts, with their alert and device counts."""
-    return ops.coupon_abuse_accounts(ops.minute_alerts(inputs.events(spark, root), list_events=False))
+    return ops.coupon_abuse_accounts(ops.minute_alerts(inputs.events(spark, root)))
 
 
 # Reference SQL (DuckDB): alerting windows by brute force; every event is placed in

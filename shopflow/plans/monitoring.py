@@ -46,7 +46,7 @@ def daily_kpis(
         money_sum("total_amount").alias("amount"),
         F.count_if(F.col("if_first_order") == "1").alias("first_orders"),
     )
-    alert_rows = alerts.minute_alerts(inputs.events(spark, root), list_events=False)
+    alert_rows = alerts.minute_alerts(inputs.events(spark, root))
     alert_days = alert_rows.groupBy(F.to_date("alert_day", "yyyyMMdd").alias("day")).agg(
         F.count(F.lit(1)).alias("alerts")
     )

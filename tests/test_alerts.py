@@ -48,6 +48,6 @@ def test_alerts_straight_from_events_equal_those_chosen_from_all_windows(spark):
     rows = BASE + [(4, event("d1", "d", "coupon"), 170), (5, event("d1", "a", "clickItem"), 290), (6, event("d2", "a", "coupon"), 5)]
     events = intake.parse_event(intake.parse_logs(feed(spark, rows)))
     expected = {r["alert_id"]: r for r in alerts.coupon_alerts(alerts.coupon_alert_windows(events)).collect()}
-    assert expected and {r["alert_id"]: r for r in alerts.minute_alerts(events).collect()} == expected
-    short = alerts.minute_alerts(events, list_events=False).collect()
+    assert expected and {r["alert_id"]: r for r in alerts.with_events(alerts.last_windows(events), events).collect()} == expected
+    short = alerts.minute_alerts(events).collect()
     assert {r["alert_id"]: (r["uids"], r["ts"]) for r in short} == {k: (r["uids"], r["ts"]) for k, r in expected.items()}
