@@ -51,7 +51,7 @@ def changes(spark: SparkSession, entries: list[tuple]) -> DataFrame:
     return spark.createDataFrame(entries, DB_CHANGES)
 
 
-def order(oid, user="u1", amount="10.00", created="2024-01-15 09:00:00", tel="18823990000", province="1"):
+def order(oid, user="u1", amount="10.00", created="2024-01-15 09:00:00", tel="13900001234", province="1"):
     return {"id": oid, "province_id": province, "consignee_tel": tel, "order_status": "1001", "payment_way": "1",
             "user_id": user, "total_amount": amount, "create_time": created}
 

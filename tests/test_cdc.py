@@ -38,7 +38,7 @@ def test_parse_order_validity_mask_and_earliest_copy(spark):
     parsed = {r["id"]: r for r in cdc.parse_order(messages).collect()}
     assert set(parsed) == {"o1"}
     assert parsed["o1"]["total_amount"] == 12.5 and parsed["o1"]["change_id"] == 1
-    assert parsed["o1"]["consignee_tel"] == "188****0000" and parsed["o1"]["create_hour"] == "09"
+    assert parsed["o1"]["consignee_tel"] == "139****1234" and parsed["o1"]["create_hour"] == "09"
     rejects = {r["order_id"]: r["reason"] for r in cdc.order_rejects(messages).collect()}
     assert rejects == {"o2": "bad_amount", "o3": "bad_create_time", "o4": "bad_amount", "o5": "bad_create_time"}
 

@@ -7,9 +7,9 @@ from shopflow.functions import (
 
 def test_mask_phone_overlaps_short_values_and_keeps_null(spark):
     # Made-up phone numbers for the test.
-    df = spark.createDataFrame([("18823990000",), ("1234",), ("",), (None,), ("电话号码一二三四",)], "t string")
+    df = spark.createDataFrame([("13900001234",), ("1234",), ("",), (None,), ("电话号码一二三四",)], "t string")
     got = [r[0] for r in df.select(mask_phone("t")).collect()]
-    assert got == ["188****0000", "123****1234", "****", None, "电话号****一二三四"]
+    assert got == ["139****1234", "123****1234", "****", None, "电话号****一二三四"]
 
 
 def test_user_age_counts_365_day_periods(spark):
