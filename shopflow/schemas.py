@@ -153,6 +153,13 @@ ORDER_TIMES = columns(id=_TEXT, kept=columns(user_id=_TEXT, expires_ms=_LONG),
 
 VISIT = columns(mid=_TEXT, start_ms=_LONG, end_ms=_LONG, logs=_LONG, uids=ArrayType(_TEXT), pgids=ArrayType(_TEXT), day=_DATE)
 
+# Orders and alerts that the hold job remembers, the same by account, and the orders on hold.
+_SOURCE = columns(kind=_TEXT, id=_TEXT)
+HOLD_SOURCE = columns(source=_SOURCE, rank=columns(first=_LONG, second=_LONG, third=_INT), uids=ArrayType(_TEXT), mid=_TEXT,
+                      total_amount=DoubleType(), ms=_LONG, bucket=_INT)
+HOLD_BUYER = columns(source=_SOURCE, uid=_TEXT, mid=_TEXT, total_amount=DoubleType(), ms=_LONG, bucket=_INT)
+HELD_ORDER = columns(id=_TEXT, user_id=_TEXT, total_amount=DoubleType(), alerts=_LONG, devices=_LONG, last_alert_id=_TEXT, bucket=_INT)
+
 # Orders and lines that the sale job remembers: the first copy to arrive of each.
 SALE_SIDE = columns(
     kind=_TEXT, id=_TEXT, order_id=_TEXT, arrival_ts=_TIME, change_id=_LONG, row_no=_INT,

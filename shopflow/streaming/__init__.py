@@ -17,12 +17,12 @@ from shopflow.plans import alerts as _alerts
 from shopflow.plans import changes as _changes
 from shopflow.plans import inputs
 from shopflow.plans import sales as _sales
-from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, LOG_FEED, ORDER_TABLE, SALE, USER_STATE, USER_TABLE
+from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, ORDER_TABLE, SALE, USER_STATE, USER_TABLE
 from shopflow.sources import store
 from shopflow.sources.tables import stream_table
 from shopflow.sources.workspace import new_run_dir
 from shopflow.streaming import jobs
-from shopflow.streaming.runner import REPLAY_TRIGGER, replay_partitions, run_to_end
+from shopflow.streaming.runner import replay_partitions, run_to_end
 
 TOPIC_SCHEMA_LOGS = "log_offset bigint, value string, log_date date, arrival_ts timestamp, topic string, batch long"
 TOPIC_SCHEMA_CHANGES = "change_id bigint, row_no int, value string, arrival_ts timestamp, topic string, batch long"
@@ -75,33 +75,12 @@ def order_job(spark: SparkSession, root: str, max_files_per_trigger: int | None
 
 
 def coupon_alert_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the log feed through the alert job and close the last windows.
-
-    The job reads the feed together with a control folder holding one far-future
-    event that moves the watermark past every window, so append mode emits them;
-    the marker is filtered at the sink.  When the feed is replayed in several
-    micro-batches the marker is added only after them (a second, short replay),
-    since it would otherwise make the later batches late.
-    """
+    """Replay the log feed through the alert job and close the last windows."""
     run = new_run_dir(spark, "coupon_alert_job")
-    control, table, checkpoint = f"{run}/control", f"{run}/alerts", f"{run}/checkpoint"
-    spark.createDataFrame([], LOG_FEED).write.parquet(control)
-
-    def feed() -> DataFrame:
-        stream = stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True)
-        return stream.unionByName(spark.readStream.schema(LOG_FEED).parquet(control))
-
-    if max_files_per_trigger is None:
-        # The whole input is one micro-batch, so the marker can travel with it.
-        jobs.flush_row(spark).write.mode("append").parquet(control)
-        with replay_partitions(spark, root, "log_feed"):
-            run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
-    else:
-        with replay_partitions(spark, root, "log_feed"):
-            run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
-        jobs.flush_row(spark).write.mode("append").parquet(control)
-        with replay_partitions(spark, root, "log_feed"):
-            run_to_end(jobs.start_alerts(feed(), table, checkpoint, REPLAY_TRIGGER))
+    table = f"{run}/alerts"
+    jobs.replay_to_last_window(
+        spark, root, f"{run}/control", lambda feed: jobs.start_alerts(feed, table, f"{run}/checkpoint"), max_files_per_trigger
+    )
     return store.read_keyed(spark, table, ALERT).select(*ALERT.fieldNames())
 
 

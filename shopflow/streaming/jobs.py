@@ -9,6 +9,8 @@ folder of input tables through these queries and return the resulting table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +18,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopflow.functions import text_date, user_age
 from shopflow.operators import actives, alerts, cdc, intake, orders, sales
-from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, ORDER_TABLE, SALE, SALE_SIDE, USER_STATE, USER_TABLE
+from shopflow.schemas import ALERT, DAU, DAU_COLUMNS, LOG_FEED, ORDER_TABLE, SALE, SALE_SIDE, USER_STATE, USER_TABLE
 from shopflow.sources import store
+from shopflow.sources.tables import stream_table
 from shopflow.sources.versions import VersionedTable
-from shopflow.streaming.runner import start, write_batch
+from shopflow.streaming.runner import replay_partitions, run_to_end, start, write_batch
 
 # Logs arriving later than this after their receive time are ignored by the jobs.
 DAU_MAX_LATENESS = "24 hours"
@@ -223,6 +226,29 @@ def flush_row(spark: SparkSession) -> DataFrame:
     )
 
 
+def replay_to_last_window(
+    spark: SparkSession, root: str, control: str, start_query: Callable[[DataFrame], StreamingQuery], max_files_per_trigger: int | None = None
+) -> None:
+    """Replay the log feed through a query over alert panes, and close the last windows.
+
+    The query reads the feed together with a control folder holding one far-future event that
+    moves the watermark past every window, so append mode emits them; the sink drops the
+    marker.  When the feed is replayed in several micro-batches the marker is added only after
+    them (a second, short replay), since it would otherwise make the later batches late.
+    """
+    spark.createDataFrame([], LOG_FEED).write.parquet(control)
+
+    def replay() -> None:
+        stream = stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True)
+        with replay_partitions(spark, root, "log_feed"):
+            run_to_end(start_query(stream.unionByName(spark.readStream.schema(LOG_FEED).parquet(control))))
+
+    if max_files_per_trigger is not None:
+        replay()
+    flush_row(spark).write.mode("append").parquet(control)
+    replay()
+
+
 # ---------------------------------------------------------------- sale detail
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators.holds import order_holds
 from shopflow.sources.tables import read_table, stream_table
-from shopflow.streaming import expiry, mirror, profiles, visits
+from shopflow.streaming import expiry, holds, jobs, mirror, profiles, visits
 from shopflow.streaming.runner import run_to_end
-from tests.builders import at, changes, event, feed, startup
+from tests.builders import EPOCH_MS, at, changes, entry, event, feed, order, startup
 from tests.oracle import assert_same, duck, rows
 
 JOBS = [
@@ -17,6 +21,8 @@ JOBS = [
     (expiry.order_expiry_job, expiry.ORDER_EXPIRY_SQL),
     (visits.visit_job, visits.VISIT_SQL),
 ]
+# Logs that come too late for an alert are left out, so this one needs them in order.
+ORDERED = [(holds.order_hold_job, holds.ORDER_HOLD_SQL)]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +36,7 @@ def shuffled_root(spark, small, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("job,sql", JOBS, ids=[j[0].__name__ for j in JOBS])
+@pytest.mark.parametrize("job,sql", JOBS + ORDERED, ids=[j[0].__name__ for j in JOBS + ORDERED])
 def test_tables_match_reference_sql(spark, medium, data_dir, job, sql):
     assert assert_same(job(spark, medium), duck(medium), sql) > 0
     assert_same(job(spark, f"{data_dir}/odd"), duck(f"{data_dir}/odd"), sql)
@@ -42,8 +48,6 @@ def test_batches_in_any_order_give_the_same_table(spark, small, shuffled_root, j
 
 
 def _forget_last_commit(checkpoint):
-    import os
-
     commits = os.path.join(checkpoint, "commits")
     last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
     for name in (last, f".{last}.crc"):
@@ -93,3 +97,50 @@ def test_deletions_hold_against_older_changes(spark, scratch_dir):
         seen.append({r.id: (r.change_id, r.row_values) for r in mirror.copied_rows(spark, f"{scratch_dir}/out").collect()})
     assert seen == [{"b": (2, {"id": "b"})}, {"c": (4, {"id": "c"})}, {"c": (4, {"id": "c"}), "a": (7, {"id": "a", "gender": None})}]
     assert rows(spark.read.parquet(f"{scratch_dir}/out/rejects").select("change_id", "table_name").collect()) == [(6, "user_info")]
+
+
+def test_holds_follow_replaced_orders_and_alerts(spark, scratch_dir):
+    """Made-up accounts: u1 leaves the last window of minute 9, which is only known a batch later."""
+    minute = EPOCH_MS // 60_000
+    coupons = [(i, event("m", f"u{i}", "coupon"), second) for i, second in ((1, 299), (2, 301), (3, 302), (4, 303))]
+    for batch in (coupons, [(9, startup("m"), 710), (10, event("m", "u1", "share"), 720)]):
+        feed(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log_feed.parquet")
+
+    def placed(change_id, oid, user, clock, arrival):
+        return entry(change_id, "order_info", "INSERT", [order(oid, user, created=f"2024-01-01 {clock}")], arrival)
+
+    batches = [
+        [placed(1, "late", "u1", "00:20:00", 1200), placed(2, "early", "u1", "00:06:00", 360), placed(3, "moved", "u2", "00:20:00", 1200),
+         placed(4, "before", "u1", "00:04:00", 240), placed(5, "nobody", None, "00:20:00", 1200), placed(6, "next", "u2", "23:00:00", 1200)],
+        [placed(7, "moved", "u9", "00:20:00", 1100), placed(8, "tomorrow", "u3", "00:20:00", 1200)],
+    ]
+    for batch in batches:
+        changes(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/db_changes.parquet")
+
+    def run():
+        jobs.replay_to_last_window(spark, scratch_dir, f"{scratch_dir}/control-{len(os.listdir(scratch_dir))}", lambda logs: holds.start_holds(
+            logs, stream_table(spark, scratch_dir, "db_changes", 1), f"{scratch_dir}/out", f"{scratch_dir}/cp"), 1)
+
+    run()
+    expected = {"late": ("u1", 4, 1, f"m_{minute + 8}"), "early": ("u1", 1, 1, f"m_{minute + 5}"),
+                "next": ("u2", 5, 1, f"m_{minute + 9}"), "tomorrow": ("u3", 5, 1, f"m_{minute + 9}")}
+    held = {r.id: (r.user_id, r.alerts, r.devices, r.last_alert_id) for r in holds.held_orders(spark, f"{scratch_dir}/out").collect()}
+    assert held == expected
+
+
+def test_holds_equal_all_pairs(spark):
+    """Made-up alerts and orders over three days, most of them of one account, many at the same time."""
+    rng = random.Random(5)
+    moment = lambda: rng.randrange(0, 3 * 86_400_000, 7_200_000)
+    account = lambda: rng.choice(["hot"] * 6 + ["a", "b", None])
+    placed = [(f"o{i}", account(), float(i), moment()) for i in range(120)]
+    named = list({(a, f"{m}_{t}"): (a, f"{m}_{t}", m, t) for a, m, t in ((account() or "c", rng.choice("xyz"), moment()) for _ in range(90))}.values())
+    got = order_holds(spark.createDataFrame(placed, "id string, user_id string, total_amount double, ms long"),
+                      spark.createDataFrame(named, "uid string, alert_id string, mid string, ms long"))
+    expected = []
+    for oid, user, amount, ms in placed:
+        earlier = [a for a in named if a[0] == user and a[3] < ms]
+        if earlier:
+            last = min(earlier, key=lambda a: (-a[3], a[1]))[1]
+            expected.append((oid, user, amount, len(earlier), len({a[2] for a in earlier}), last))
+    assert rows(got.collect()) == rows(expected)
