@@ -50,10 +50,13 @@ def entries_of(changes: DataFrame, topic: str) -> DataFrame:
     return changes.where(functools.reduce(lambda a, b: a | b, rules))
 
 
-def flatten(routed: DataFrame) -> DataFrame:
-    """One message per non-empty after-image: a flat JSON object of column texts."""
+def flatten(routed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One message per non-empty after-image: a flat JSON object of column texts.
+
+    Columns of the entry named in ``keep`` go with each of its messages.
+    """
     rows = routed.select(
-        "change_id", "topic", "arrival_ts", F.posexplode("rows").alias("pos", "row")
+        "change_id", "topic", "arrival_ts", *keep, F.posexplode("rows").alias("pos", "row")
     ).where(F.size("row.after") > 0)
     fields = F.map_from_entries(F.col("row.after"))
     return rows.select(
@@ -63,6 +66,7 @@ def flatten(routed: DataFrame) -> DataFrame:
         F.to_json(fields).alias("value"),
         "arrival_ts",
         fields.alias("fields"),
+        *keep,
     )
 
 
@@ -112,15 +116,18 @@ ORDER_COLUMNS = [
 ]
 
 
+def order_fault(total_amount: Column | str, create_time: Column | str) -> Column:
+    """Why an order with these texts is invalid, or null."""
+    return F.when(clean_decimal_text(total_amount).isNull(), F.lit("bad_amount")).when(
+        ~strict_datetime_ok(create_time), F.lit("bad_create_time")
+    )
+
+
 def order_messages(messages: DataFrame) -> DataFrame:
     """Order messages with their validity: ``reason`` is null for a valid order."""
     orders = _with_fields(messages.where(F.col("topic") == "order_info"), ORDER_COLUMNS)
-    amount = clean_decimal_text("total_amount")
-    return orders.withColumn("amount_text", amount).withColumn(
-        "reason",
-        F.when(F.col("amount_text").isNull(), F.lit("bad_amount")).when(
-            ~strict_datetime_ok("create_time"), F.lit("bad_create_time")
-        ),
+    return orders.withColumn("amount_text", clean_decimal_text("total_amount")).withColumn(
+        "reason", order_fault("total_amount", "create_time")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.holds import order_holds
 from shopflow.sources.tables import read_table, stream_table
-from shopflow.streaming import expiry, holds, jobs, mirror, profiles, visits
+from shopflow.streaming import audit, expiry, holds, jobs, mirror, profiles, visits
 from shopflow.streaming.runner import run_to_end
-from tests.builders import EPOCH_MS, at, changes, entry, event, feed, order, startup
+from tests.builders import EPOCH_MS, at, changes, entry, event, feed, line, order, startup
 from tests.oracle import assert_same, duck, rows
 
 JOBS = [
@@ -20,6 +21,7 @@ JOBS = [
     (profiles.user_history_job, profiles.USER_HISTORY_SQL),
     (expiry.order_expiry_job, expiry.ORDER_EXPIRY_SQL),
     (visits.visit_job, visits.VISIT_SQL),
+    (audit.message_audit_job, audit.MESSAGE_AUDIT_SQL),
 ]
 # Logs that come too late for an alert are left out, so this one needs them in order.
 ORDERED = [(holds.order_hold_job, holds.ORDER_HOLD_SQL)]
@@ -144,3 +146,25 @@ def test_holds_equal_all_pairs(spark):
             last = min(earlier, key=lambda a: (-a[3], a[1]))[1]
             expected.append((oid, user, amount, len(earlier), len({a[2] for a in earlier}), last))
     assert rows(got.collect()) == rows(expected)
+
+
+def test_audit_corrects_a_line_whose_order_comes_later(spark, scratch_dir):
+    """Made-up changes: a line before its order, then the order with a copy that arrived earlier, and a replay."""
+    seen = []
+    for batch in (
+        [entry(1, "order_detail", "INSERT", [line("l1", "o1"), line("l2", "o2")], 10), entry(2, "order_info", "INSERT", [order("o3", amount="x")], 10)],
+        [entry(3, "order_info", "INSERT", [order("o1")], 30)],
+        [entry(4, "order_info", "INSERT", [order("o1")], 20)],
+        [],
+    ):
+        if batch:
+            changes(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/db_changes.parquet")
+        else:
+            _forget_last_commit(f"{scratch_dir}/changes")
+        feed(spark, []).write.mode("overwrite").parquet(f"{scratch_dir}/log_feed.parquet")
+        run_to_end(audit.start_log_audit(stream_table(spark, scratch_dir, "log_feed"), f"{scratch_dir}/out", f"{scratch_dir}/logs"))
+        run_to_end(audit.start_change_audit(stream_table(spark, scratch_dir, "db_changes", 1), f"{scratch_dir}/out", f"{scratch_dir}/changes"))
+        unused = audit.unused_messages(spark, f"{scratch_dir}/out").collect()
+        seen.append(sorted((r.outcome, json.loads(r.value)["id"], r.arrival_ts.timestamp() - at(0).timestamp()) for r in unused))
+    rejected, alone = ("bad_amount", "o3", 10), ("no_order", "l2", 10)
+    assert seen == [[rejected, ("no_order", "l1", 10), alone], [rejected, alone], *[[rejected, alone, ("repeat", "o1", 30)]] * 2]
