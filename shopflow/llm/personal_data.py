@@ -35,6 +35,8 @@ LEAST_CONFIRMED = 50
 TREES = 15
 DEPTH = 3
 BINS = 1000
+# Code points that are searched together for overlaps, or cut out together, and spans that are replaced together.
+STRETCH, PIECE, GROUP = 8192, 1024, 64
 
 # The strict formats.  Possessive quantifiers and look-behinds keep matching linear in the
 # text's length; they find the same leftmost spans as the plain patterns
@@ -148,8 +150,16 @@ def candidates(text: Column) -> Column:
     )
 
 
-def _touches(spans: Column, c: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+def _near(spans: Column, text: Column) -> Column:
+    """Per stretch of the text, the spans that reach into it."""
+    stretches = F.sequence(F.lit(0), F.floor(F.length(text) / STRETCH).cast("int"))
+    return F.transform(stretches, lambda i: F.filter(spans, lambda s: (s["start"] < (i + 1) * STRETCH) & (s["end"] > i * STRETCH)))
+
+
+def _touches(near: Column, c: Column) -> Column:
+    """Whether a candidate overlaps any span, given the spans near each stretch of the text."""
+    first, last = (F.floor(at / STRETCH).cast("int") for at in (c["start"], c["end"] - 1))
+    return F.exists(F.slice(near, first + 1, last - first + 1), lambda spans: F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
 
 
 @dataclass(frozen=True)
@@ -187,10 +197,13 @@ def fit(docs: DataFrame, rows: int = TRAIN_ROWS) -> SpanModel:
     no threshold, and without both confirmed and other candidates there are no trees.
     """
     spans = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", strict_spans(F.col("text")).alias("sure"), candidates(F.col("text")).alias("found")
+        "doc_id", "text", strict_spans(F.col("text")).alias("sure")
     )
-    every = spans.select("doc_id", "sure", F.explode("found").alias("c")).select(
-        "c.kind", "c.x", _touches(F.col("sure"), F.col("c")).cast("double").alias("label"), F.xxhash64("doc_id", "c.start", "c.end").alias("h")
+    labelled = _let(_near(F.col("sure"), F.col("text")), lambda near: F.transform(
+        candidates(F.col("text")), lambda c: c.withField("label", _touches(near, c).cast("double"))
+    ))
+    every = spans.select("doc_id", F.explode(labelled).alias("c")).select(
+        "c.kind", "c.x", "c.label", F.xxhash64("doc_id", "c.start", "c.end").alias("h")
     )
     # The least hash of each slot: a sample of bounded size for every kind and label in one pass.
     slot = F.pmod(F.xxhash64("h"), F.lit(max(rows // 2, 1)))
@@ -236,40 +249,60 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     if not model.thresholds:
         return out.withColumn("spans", F.col("sure"))
 
-    def added(c: Column) -> Column:
+    def added(near: Column, c: Column) -> Column:
         enough = functools.reduce(
             lambda a, b: a | b, [(c["kind"] == kind) & (_bin(model.margin(c["x"])) >= round(t * BINS)) for kind, t in model.thresholds.items()]
         )
-        return ~_touches(F.col("sure"), c) & enough
+        return ~_touches(near, c) & enough
 
-    more = F.transform(F.filter(candidates(text), added), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    chosen = _let(_near(F.col("sure"), text), lambda near: F.filter(candidates(text), lambda c: added(near, c)))
+    more = F.transform(chosen, lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
     return out.withColumn("spans", F.array_sort(F.concat("sure", more)))
 
 
-def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """The documents with every span replaced by its kind in angle brackets.
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from start to end, put together from pieces of equal length."""
+    first, last = (F.floor(at / PIECE).cast("int") for at in (start, end))
+    inner = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    across = F.concat(F.get(pieces, first).substr(start % PIECE + 1, F.lit(PIECE)), inner, F.coalesce(F.left(F.get(pieces, last), end % PIECE), F.lit("")))
+    return F.when(start >= end, "").when(first == last, F.get(pieces, first).substr(start % PIECE + 1, end - start)).otherwise(across)
 
-    Where spans overlap, the one that starts first names the kind and all are covered.
+
+def _covered(spans: Column, pieces: Column, length: Column) -> Column:
+    """The text with its spans, in order of start, replaced by their kinds.
+
+    Spans are taken in groups whose results are joined at once, and text is cut from short
+    pieces, so the work grows with the text and not with its square.
     """
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
 
     def step(acc: Column, s: Column) -> Column:
-        # substring counts from 1; nothing is left between spans that touch.
-        between = F.col("text").substr(acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
         label = F.concat(F.lit("<"), F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), F.lit(">"))
-        fresh = s["start"] >= acc["at"]
+        fresh = F.concat(_between(pieces, acc["at"], s["start"]), label)
         return F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(fresh, F.array_append(F.array_append(acc["out"], between), label)).otherwise(acc["out"]).alias("out"),
+            F.when(s["start"] >= acc["at"], F.array_append(acc["out"], fresh)).otherwise(acc["out"]).alias("out"),
         )
 
+    def group(acc: Column, i: Column) -> Column:
+        own = F.aggregate(F.slice(spans, i * GROUP + 1, GROUP), F.struct(acc["at"].alias("at"), start["out"].alias("out")), step)
+        return _let(own, lambda g: F.struct(g["at"].alias("at"), F.array_append(acc["out"], F.array_join(g["out"], "")).alias("out")))
+
+    groups = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / GROUP).cast("int"))
+    return F.aggregate(groups, start, group, lambda acc: F.concat(F.array_join(acc["out"], ""), _between(pieces, acc["at"], length)))
+
+
+def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
+    """The documents with every span replaced by its kind in angle brackets.
+
+    Where spans overlap, the one that starts first names the kind and all are covered.
+    """
+
     by_start = F.array_sort(
         F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-    rest = F.length("text")
-    redacted = F.aggregate(
-        by_start, start, step, lambda acc: F.concat(F.array_join(acc["out"], ""), F.col("text").substr(acc["at"] + 1, rest))
-    )
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    redacted = _let(F.struct(by_start.alias("spans"), pieces.alias("pieces")), lambda v: _covered(v["spans"], v["pieces"], F.length("text")))
     found = find_spans(docs.select(F.struct("*").alias("doc"), "text"), model)
     found = found.select("doc", F.when(F.size("spans") > 0, redacted).otherwise(F.col("text")).alias("text"))
     return found.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -78,6 +78,21 @@ def test_a_kind_that_is_rare_among_the_candidates_is_learned(spark):
     assert personal_data.redact(odd, model).first().text == "write to <email> today"
 
 
+def test_redaction_of_thousands_of_spans(spark):
+    """Made-up numbers and addresses, some overlapping, in texts much longer than the pieces they are cut from."""
+    rng = random.Random(8)
+    parts = ["+1 (555) 010-9999", "4111 1111 1111 1111", "+4111 1111 1111 1111", "a@b.co", "🙂é", "word " * 300, "7.7.7.7", ", "]
+    texts = ["; ".join(rng.choices(parts, k=n)) for n in (1, 5, 50, 500)] + ["+1 (555) 010-9999; " * 20_000, "🙂" * 1024 + "a@b.co", "a@b.co" + "x " * 509]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    for r in personal_data.redact(docs, personal_data.SpanModel()).collect():
+        text, expected, at = texts[r.doc_id], [], 0
+        for start, end, kind in sorted((int(a), int(b), list(PLAIN).index(k)) for k, a, b in (s.split(":") for s in plain_spans(text))):
+            if start >= at:
+                expected += [text[at:start], f"<{list(PLAIN)[kind]}>"]
+            at = max(at, end)
+        assert r.text == "".join(expected) + text[at:]
+
+
 def test_without_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.fit(docs) == personal_data.SpanModel()
