@@ -153,7 +153,10 @@ def candidates(text: Column) -> Column:
 def _near(spans: Column, text: Column) -> Column:
     """Per stretch of the text, the spans that reach into it."""
     stretches = F.sequence(F.lit(0), F.floor(F.length(text) / STRETCH).cast("int"))
-    return F.transform(stretches, lambda i: F.filter(spans, lambda s: (s["start"] < (i + 1) * STRETCH) & (s["end"] > i * STRETCH)))
+    # Bound to a name, or the spans would be looked for again for every stretch.
+    return _let(spans, lambda found: F.transform(
+        stretches, lambda i: F.filter(found, lambda s: (s["start"] < (i + 1) * STRETCH) & (s["end"] > i * STRETCH))
+    ))
 
 
 def _touches(near: Column, c: Column) -> Column:
