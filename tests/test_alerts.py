@@ -2,6 +2,10 @@ from shopflow.operators import alerts, intake
 from tests.builders import event, feed
 
 
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
 def _windows(spark, rows):
     events = intake.parse_event(intake.parse_logs(feed(spark, rows)))
     return alerts.coupon_alert_windows(events)
@@ -51,3 +55,13 @@ def test_alerts_straight_from_events_equal_those_chosen_from_all_windows(spark):
     assert expected and {r["alert_id"]: r for r in alerts.with_events(alerts.last_windows(events), events).collect()} == expected
     short = alerts.minute_alerts(events).collect()
     assert {r["alert_id"]: (r["uids"], r["ts"]) for r in short} == {k: (r["uids"], r["ts"]) for k, r in expected.items()}
+
+
+def test_panes_are_evaluated_without_a_join(spark):
+    """The slots of a pane bring their events along; a join would send one side whole to every task."""
+    rows = BASE + [(4, event("d1", "z", "addCart"), 10), (5, event("d2", "a", "coupon"), 5)]
+    events = intake.parse_event(intake.parse_logs(feed(spark, rows)))
+    windows = alerts.pane_alert_windows(alerts.pane_slots(events, "received_at"))
+    assert "Join" not in _plan(windows)
+    expected = alerts.coupon_alert_windows(events).collect()
+    assert len(expected) == 56 and sorted(windows.collect()) == sorted(expected)
