@@ -13,8 +13,10 @@ from shopflow.sources.workspace import checkpoint_root, new_run_dir
 
 
 def coupon_alert_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Alerting sliding windows over all parsed events."""
-    return ops.coupon_alert_windows(inputs.events(spark, root))
+    """Alerting sliding windows over all parsed events; their starts are stored, so the feed is read twice in all."""
+    checkpoint_root(spark)
+    events = inputs.events(spark, root)
+    return ops.with_timelines(ops.alerting_starts(events).checkpoint(), events)
 
 
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:

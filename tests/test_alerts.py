@@ -1,4 +1,5 @@
 from shopflow.operators import alerts, intake
+from shopflow.plans import alerts as plans
 from tests.builders import event, feed
 
 
@@ -65,3 +66,9 @@ def test_panes_are_evaluated_without_a_join(spark):
     assert "Join" not in _plan(windows)
     expected = alerts.coupon_alert_windows(events).collect()
     assert len(expected) == 56 and sorted(windows.collect()) == sorted(expected)
+
+
+def test_windows_never_send_a_growing_side_whole_to_every_task(spark, scratch_dir):
+    feed(spark, BASE).write.parquet(f"{scratch_dir}/log_feed.parquet")
+    windows = plans.coupon_alert_windows(spark, scratch_dir)
+    assert "Broadcast" not in _plan(windows) and windows.count() == 56
