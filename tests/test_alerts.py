@@ -72,3 +72,22 @@ def test_windows_never_send_a_growing_side_whole_to_every_task(spark, scratch_di
     feed(spark, BASE).write.parquet(f"{scratch_dir}/log_feed.parquet")
     windows = plans.coupon_alert_windows(spark, scratch_dir)
     assert "Broadcast" not in _plan(windows) and windows.count() == 56
+
+
+def _merged_plans(monkeypatch):
+    """The plans of all windows that are merged into an alert table from now on."""
+    seen, merge = [], plans.merge_alerts
+
+    def watched(spark, path, windows):
+        seen.append(_plan(windows))
+        merge(spark, path, windows)
+
+    monkeypatch.setattr(plans, "merge_alerts", watched)
+    return seen
+
+
+def test_history_is_written_from_windows_without_a_broadcast(spark, scratch_dir, monkeypatch):
+    feed(spark, BASE).write.parquet(f"{scratch_dir}/log_feed.parquet")
+    seen = _merged_plans(monkeypatch)
+    assert plans.alert_history(spark, scratch_dir, "20240101").count() == 6
+    assert len(seen) == 1 and "Broadcast" not in seen[0]
