@@ -91,3 +91,17 @@ def test_history_is_written_from_windows_without_a_broadcast(spark, scratch_dir,
     seen = _merged_plans(monkeypatch)
     assert plans.alert_history(spark, scratch_dir, "20240101").count() == 6
     assert len(seen) == 1 and "Broadcast" not in seen[0]
+
+
+def test_upserted_windows_come_from_a_plan_without_a_broadcast(spark, scratch_dir, monkeypatch):
+    feed(spark, BASE).write.parquet(f"{scratch_dir}/log_feed.parquet")
+    seen, windows_of = [], plans.coupon_alert_windows
+
+    def watched(*args):
+        windows = windows_of(*args)
+        seen.append(_plan(windows))
+        return windows
+
+    monkeypatch.setattr(plans, "coupon_alert_windows", watched)
+    assert plans.alert_upsert(spark, scratch_dir).count() == 6
+    assert len(seen) == 1 and "Broadcast" not in seen[0]
