@@ -38,7 +38,8 @@ def retried_logs(parsed: DataFrame, within_s: int = 10) -> DataFrame:
     of ``within_s``): the nearest earlier copy is either the previous row of the
     same bucket or the last copy of the bucket before, which one aggregate per
     (body, bucket) supplies.  A body posted very often is thus split over many
-    buckets instead of being sorted in one task.
+    buckets instead of being sorted in one task.  Nearly every body has a bucket of its
+    own, so the buckets are merged in order and never sent whole to every task.
     """
     width = within_s * US
     rows = parsed.where(F.col("is_object")).select(
@@ -51,7 +52,7 @@ def retried_logs(parsed: DataFrame, within_s: int = 10) -> DataFrame:
     )
     marked = (
         rows.withColumn("prev_same_bucket", F.lag("received_at").over(in_bucket))
-        .join(previous_last, ["body", "bucket"], "left")
+        .join(previous_last.hint("merge"), ["body", "bucket"], "left")
         .withColumn("previous", F.coalesce("prev_same_bucket", "prev_bucket_last"))
     )
     gap_us = F.unix_micros("received_at") - F.unix_micros("previous")

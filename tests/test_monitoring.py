@@ -14,3 +14,12 @@ def test_retries_across_bucket_boundaries(spark):
     ]
     got = monitoring.retried_logs(intake.parse_logs(feed(spark, rows))).collect()
     assert sorted((r["mid"], r["retries"], r["rows"]) for r in got) == [("m1", 2, 4), ("m2", 1, 2)]
+
+
+def test_bodies_are_never_sent_whole_to_every_task(spark, scratch_dir):
+    """Nearly every body is different, so a list of them grows with the feed."""
+    path = f"{scratch_dir}/feed"
+    feed(spark, [(1, startup("m1"), 1), (2, startup("m1"), 2)]).write.parquet(path)
+    got = monitoring.retried_logs(intake.parse_logs(spark.read.parquet(path)))
+    assert "Broadcast" not in got._jdf.queryExecution().toString()
+    assert [(r["mid"], r["retries"], r["rows"]) for r in got.collect()] == [("m1", 1, 2)]
