@@ -17,7 +17,7 @@ def large(spark, scratch_dir, monkeypatch):
     return scratch_dir
 
 
-@pytest.mark.parametrize("name", ["log_feed"])
+@pytest.mark.parametrize("name", ["log_feed", "db_changes"])
 def test_larger_tables_are_taken_in_by_more_tasks(spark, large, name):
     tasks = tables.replay_tasks(spark, large, name)
     assert tasks > 50
