@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shopflow.sources import tables
+from shopflow.streaming import runner
 from tests.builders import changes, entry, feed, order, startup
 
 
@@ -23,3 +24,11 @@ def test_larger_tables_are_taken_in_by_more_tasks(spark, large, name):
     assert tasks > 50
     stream = tables.stream_table(spark, large, name, spread=True)
     assert f"Repartition {tasks}, true" in stream._jdf.queryExecution().toString()
+
+
+def test_merges_of_a_replay_follow_the_size_of_all_its_tables(spark, large):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with runner.replay_partitions(spark, large, "log_feed", "db_changes") as tasks:
+        assert tasks > tables.replay_tasks(spark, large, "db_changes") > 50
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(tasks)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
