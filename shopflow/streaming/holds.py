@@ -103,7 +103,7 @@ def order_hold_job(spark: SparkSession, root: str, max_files_per_trigger: int |
         changes = stream_table(spark, root, "db_changes", max_files_per_trigger, spread=True)
         return start_holds(feed, changes, f"{run}/out", f"{run}/checkpoint")
 
-    jobs.replay_to_last_window(spark, root, f"{run}/control", start_query, max_files_per_trigger)
+    jobs.replay_to_last_window(spark, root, f"{run}/control", start_query, max_files_per_trigger, ("log_feed", "db_changes"))
     return held_orders(spark, f"{run}/out")
 
 

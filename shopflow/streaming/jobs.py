@@ -9,7 +9,7 @@ folder of input tables through these queries and return the resulting table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,7 +227,8 @@ def flush_row(spark: SparkSession) -> DataFrame:
 
 
 def replay_to_last_window(
-    spark: SparkSession, root: str, control: str, start_query: Callable[[DataFrame], StreamingQuery], max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, control: str, start_query: Callable[[DataFrame], StreamingQuery],
+    max_files_per_trigger: int | None = None, tables: Sequence[str] = ("log_feed",),
 ) -> None:
     """Replay the log feed through a query over alert panes, and close the last windows.
 
@@ -235,12 +236,13 @@ def replay_to_last_window(
     moves the watermark past every window, so append mode emits them; the sink drops the
     marker.  When the feed is replayed in several micro-batches the marker is added only after
     them (a second, short replay), since it would otherwise make the later batches late.
+    ``tables`` names all tables that the query reads.
     """
     spark.createDataFrame([], LOG_FEED).write.parquet(control)
 
     def replay() -> None:
         stream = stream_table(spark, root, "log_feed", max_files_per_trigger, spread=True)
-        with replay_partitions(spark, root, "log_feed"):
+        with replay_partitions(spark, root, *tables):
             run_to_end(start_query(stream.unionByName(spark.readStream.schema(LOG_FEED).parquet(control))))
 
     if max_files_per_trigger is not None:

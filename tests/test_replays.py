@@ -1,11 +1,14 @@
-"""How replays of large tables are dealt out."""
+"""How replays of large tables are dealt out, and where streams keep their state."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.sources import tables
-from shopflow.streaming import runner
+from shopflow.streaming import dashboard, runner
 from tests.builders import changes, entry, feed, order, startup
 
 
@@ -32,3 +35,26 @@ def test_merges_of_a_replay_follow_the_size_of_all_its_tables(spark, large):
         assert tasks > tables.replay_tasks(spark, large, "db_changes") > 50
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(tasks)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_starting_tables_are_written_by_the_tasks_of_the_replay(spark, large, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def seed(session, root, out):
+        raise Seen(session.conf.get("spark.sql.shuffle.partitions"))
+
+    monkeypatch.setattr(dashboard, "seed_tables", seed)
+    with pytest.raises(Seen, match=str(tables.replay_tasks(spark, large, "log_feed", "db_changes"))):
+        dashboard.live_dashboard_job(spark, large)
+
+
+def test_state_is_kept_on_disk(spark, scratch_dir):
+    feed(spark, [(1, startup("m1"), 1)]).write.parquet(f"{scratch_dir}/log_feed.parquet")
+    counts = tables.stream_table(spark, scratch_dir, "log_feed").groupBy("partition_no").agg(F.count("*").alias("n"))
+    found = []
+    query = runner.start(counts, f"{scratch_dir}/checkpoint", lambda batch, _: found.extend(batch.collect()), output_mode="update")
+    runner.run_to_end(query)
+    assert [tuple(r) for r in found] == [(0, 1)]
+    state = Path(scratch_dir, "checkpoint/state")
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
