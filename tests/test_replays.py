@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.sources import tables
-from shopflow.streaming import dashboard, runner
+from shopflow.streaming import dashboard, mirror, runner
 from tests.builders import changes, entry, feed, order, startup
 
 
@@ -29,6 +30,36 @@ def test_larger_tables_are_taken_in_by_more_tasks(spark, large, name):
     assert f"Repartition {tasks}, true" in stream._jdf.queryExecution().toString()
 
 
+class Started(Exception):
+    """Raised in place of starting a job, with the stream that it would read."""
+
+
+def _stop_at_start(stream, *_):
+    raise Started(stream)
+
+
+@pytest.fixture()
+def padded(spark, scratch_dir):
+    """A change feed of one entry whose folder takes 400 MB; readers skip the empty space."""
+    changes(spark, [entry(1, "order_info", "INSERT", [order("o1")])]).write.parquet(f"{scratch_dir}/db_changes.parquet")
+    with open(f"{scratch_dir}/db_changes.parquet/_space", "wb") as space:
+        space.truncate(400 << 20)
+    return scratch_dir
+
+
+def _largest_share(stream) -> float:
+    """MB of the padded feed that one task of a replay takes in."""
+    tasks = re.search(r"Repartition (\d+), true", stream._jdf.queryExecution().toString())
+    return 400 / int(tasks[1])
+
+
+def test_a_task_of_the_mirror_takes_in_little_of_a_large_feed(spark, padded, monkeypatch):
+    monkeypatch.setattr(mirror, "start_mirror", _stop_at_start)
+    with pytest.raises(Started) as started:
+        mirror.shop_mirror_job(spark, padded)
+    assert _largest_share(started.value.args[0]) <= 8
+
+
 def test_merges_of_a_replay_follow_the_size_of_all_its_tables(spark, large):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     with runner.replay_partitions(spark, large, "log_feed", "db_changes") as tasks:
