@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow import streaming
 from shopflow.sources import tables
-from shopflow.streaming import dashboard, mirror, runner
+from shopflow.streaming import dashboard, jobs, mirror, runner
 from tests.builders import changes, entry, feed, order, startup
 
 
@@ -60,6 +61,13 @@ def test_a_task_of_the_mirror_takes_in_little_of_a_large_feed(spark, padded, mon
     assert _largest_share(started.value.args[0]) <= 8
 
 
+def test_a_task_of_the_sale_job_takes_in_little_of_a_large_feed(spark, padded, monkeypatch):
+    monkeypatch.setattr(jobs, "start_sales", _stop_at_start)
+    with pytest.raises(Started) as started:
+        streaming.sale_detail_job(spark, padded)
+    assert _largest_share(started.value.args[0]) <= 8
+
+
 def test_merges_of_a_replay_follow_the_size_of_all_its_tables(spark, large):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     with runner.replay_partitions(spark, large, "log_feed", "db_changes") as tasks:
