@@ -37,6 +37,8 @@ BLOCK_DOCS = 500
 BEGINNINGS = (4, 5, 6)
 PUNCTUATION = "".join(map(chr, [*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)])) + "¡¿«»…“”„’"
 CACHE_WORDS = 150_000
+# Documents whose features a worker holds before it hands them on.
+ROWS_AT_ONCE = 500
 
 
 class Words(dict):
@@ -170,6 +172,17 @@ def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> tuple[float
     return (float((probabilities[order[best]] + below) / 2), float(2 * f1[best])) if right[-1] else (1.0, 0.0)
 
 
+def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with the features of each text in place of the text, a few rows at a time."""
+    words = worker_cache(Words)
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            rows = batch.slice(start, ROWS_AT_ONCE)
+            found = [np.array(features(t.as_py() or "", words), np.int32) for t in rows["text"]]
+            rest = rows.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(found, pa.list_(pa.int32()))], names=[*rest.schema.names, "found"])
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int = TRAIN_ROWS) -> tuple[list[np.ndarray], np.ndarray]:
     """Features and labels of about ``rows`` labelled documents, chosen by hash of doc_id."""
     known = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
@@ -177,17 +190,11 @@ def training_rows(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     if total > rows:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(rows / total * (1 << 30)))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_cache(Words)
-        for batch in batches:
-            found = pa.array([features(t or "", words) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, found], names=["doc_id", *categories, "found"])
-
     sample = docs.select("doc_id", "text").join(known, "doc_id").select(
         "doc_id", *[F.col(c).cast("int").alias(c) for c in categories], "text"
     )
     schema = "doc_id long, " + "".join(f"`{c}` int, " for c in categories) + "found array<int>"
-    table = sample.mapInArrow(extract, schema).toArrow().sort_by("doc_id")
+    table = sample.mapInArrow(_extracted, schema).toArrow().sort_by("doc_id")
     found = table["found"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int32()))
     return [np.sort(x.values.to_numpy(zero_copy_only=False)) for x in found], np.column_stack([table[c].to_numpy() for c in categories])
 
@@ -198,7 +205,7 @@ def score(text: Column, chain: Chain) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         words = worker_cache(Words)
-        found = [chain.probabilities(features(t or "", words)) for t in texts.to_pylist()]
+        found = [chain.probabilities(features(t.as_py() or "", words)) for t in texts]
         return pa.array([dict(zip(chain.categories, p)) for p in found], kind)
 
     return F.arrow_udf(run, "struct<" + ",".join(f"`{c}`:double" for c in chain.categories) + ">")(text)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopflow.llm import toxicity
@@ -45,6 +47,23 @@ def test_odd_rows_are_kept(spark):
     assert kept.where("doc_id is null or doc_id >= 1000").count() == 3
 
 
+def test_memory_does_not_follow_the_rows_of_a_batch():
+    ids = range(20_000)
+    # Invented texts of 100 words each.
+    batch = pa.RecordBatch.from_pydict({"doc_id": ids, "toxic": [0] * len(ids), "text": [" ".join(f"w{(i + j) % 999}" for j in range(100)) for i in ids]})
+    tracemalloc.start()
+    try:
+        found = 0
+        for out in toxicity._extracted(iter([batch])):
+            assert out.schema.names == ["doc_id", "toxic", "found"]
+            found += out.num_rows
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(ids)
+    assert peak < batch.nbytes / 4
+
+
 def test_without_labels_or_documents(spark):
     docs, labels = frames(spark, made_up(20, 3))
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 20
