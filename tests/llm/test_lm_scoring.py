@@ -61,7 +61,7 @@ def test_mixture_equals_a_direct_recursion(monkeypatch):
     logs = lm_scoring.mixed_logs(keys, np.array([counted[k] for k in keys.tolist()]))
     for key, log in list(zip(keys.tolist(), logs))[::3]:
         byte = key & 255
-        direct = math.prod(chance(lm_scoring.SHARED, key >> 8, byte >> (8 - d), d, byte >> (7 - d) & 1) for d in range(8))
+        direct = math.prod(chance(0, key >> 8, byte >> (8 - d), d, byte >> (7 - d) & 1) for d in range(8))
         assert 10**log == pytest.approx(direct)
 
 
@@ -115,3 +115,23 @@ def test_query_predicts_held_out_text(spark, data_dir):
     held_out = [r for r in out if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert np.median([r.bits_per_byte for r in held_out]) < 3.5
+
+
+def test_parts_with_the_sums_of_all_answer_like_the_whole_tree():
+    keys, counts = np.unique(lm_scoring.contexts("a cab, a cabbage; zebras and a bazaar " * 3), return_counts=True)
+    counts[::5] = 0
+    group = keys >> np.uint64(8 * (lm_scoring.DEPTH - lm_scoring.SHARED + 1)) & np.uint64(1) == 1
+    parts = [(keys[chosen], counts[chosen]) for chosen in (group, ~group)]
+    short = lm_scoring.short_contexts(sum(lm_scoring.short_sums(*part) for part in parts))
+    logs = np.zeros(len(keys))
+    for chosen, part in zip((group, ~group), parts):
+        logs[chosen] = lm_scoring.mixed_logs(*part, short)
+    assert logs == pytest.approx(lm_scoring.mixed_logs(keys, counts))
+
+
+def test_contexts_are_sent_in_few_bytes():
+    text = " ".join(f"number {i} of {i * i}" for i in range(5000))
+    raw = np.unique(lm_scoring.contexts(text)).tobytes()
+    packed = lm_scoring._tight(raw, 8)
+    assert lm_scoring._loose(packed, 8) == raw
+    assert len(packed) < len(raw) / 3
