@@ -88,9 +88,9 @@ def plan_copies(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("row", F.monotonically_increasing_id())
-        .write.parquet(folder)
+        .write.parquet(f"{folder}/placed")
     )
-    placed = spark.read.parquet(folder).withColumn("part", F.shiftright("row", _PARTITION_BIT))
+    placed = spark.read.parquet(f"{folder}/placed").withColumn("part", F.shiftright("row", _PARTITION_BIT))
 
     runs = placed.groupBy("part", "source").agg(
         F.min("row").alias("first"), F.count("*").alias("n"), F.sum("size").alias("words")
@@ -108,8 +108,10 @@ def plan_copies(
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
         offset.alias("offset"),
     )
+    # A stored table has a known size, so documents are not shuffled again to meet a short one.
+    runs.write.parquet(f"{folder}/runs")
     joined = placed.join(
-        runs.withColumnRenamed("part", "run_part"),
+        spark.read.parquet(f"{folder}/runs").withColumnRenamed("part", "run_part"),
         (F.col("part") == F.col("run_part")) & F.col("source").eqNullSafe(F.col("run_source")),
     )
     rank = F.col("row") + F.col("shift")

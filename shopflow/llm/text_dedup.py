@@ -178,13 +178,17 @@ def _joining_links(rows: pa.Table) -> dict[str, list] | None:
     return found if found["a"] else None
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+def _distinct_bands(members: DataFrame) -> DataFrame:
+    """One band of those that hold the same nodes, which would only repeat each other's comparisons."""
+    held = members.groupBy("band").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"x{i}") for i in (1, 2)])
+    return held.groupBy("n", "x1", "x2").agg(F.min("band").alias("band")).select("band")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """The pairs that are similar enough on their full sets, written to ``folder``."""
     spark = pairs.sparkSession
     _likely(pairs, nodes).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    _write_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), nodes, docs, f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"s{side}")), side)
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -220,6 +224,9 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/shared")
     keyed.join(spark.read.parquet(f"{folder}/shared"), "band").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
+    # Whatever is compared below shares a band, so texts are gone through once for all sets.
+    _write_sets(members.select("node").distinct(), nodes, docs, f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
 
     # A text that others were copied from meets most of them in most of its bands, so the
     # node with the largest bands leads each band, and links to far more than a copy would.
@@ -229,7 +236,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     led = members.select("band", "node").join(spark.read.parquet(f"{folder}/leaders"), "band")
     counted = led.where("node != leader").groupBy("node", "leader").count()
     closest = counted.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
-    links = _confirmed(closest.select("a", F.col("node").alias("b")), nodes, docs, f"{folder}/first")
+    links = _confirmed(closest.select("a", F.col("node").alias("b")), nodes, sets, f"{folder}/first")
     groups = connected_components(links, f"{folder}/first/groups")
 
     # What is left: bands whose nodes are not all in one group yet.
@@ -239,8 +246,8 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     mixed = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     grouped.join(mixed.select("band"), "band", "left_semi").write.parquet(f"{folder}/open")
     still_open = spark.read.parquet(f"{folder}/open")
-    _write_sets(still_open.select("node").distinct(), nodes, docs, f"{folder}/open-sets")
-    with_sets = paired_blocks(still_open, "band", "n", "node").join(spark.read.parquet(f"{folder}/open-sets"), "node")
+    still_open = still_open.join(_distinct_bands(still_open), "band", "left_semi")
+    with_sets = paired_blocks(still_open, "band", "n", "node").join(sets, "node")
     map_groups(with_sets, _joining_links, LINKS, "a binary, b binary").write.parquet(f"{folder}/more")
     groups = connected_components(links.union(spark.read.parquet(f"{folder}/more")), f"{folder}/groups")
 
@@ -262,11 +269,16 @@ def without_copies(docs: DataFrame, folder: str) -> DataFrame:
     Rows without a doc_id stay, since nothing can name them; of rows that repeat both
     doc_id and text, one stays.
     """
+    spark = docs.sparkSession
     near_duplicates(docs, folder).write.parquet(f"{folder}/result")
-    rows = docs.sparkSession.read.parquet(f"{folder}/result").where("doc_id is not null")
+    rows = spark.read.parquet(f"{folder}/result").where("doc_id is not null")
     by_id = rows.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 or not kept")
-    once = docs.join(by_id.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.join(by_id.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    # Stored lists have a known size, so texts are not shuffled to meet a short one.
+    by_id.write.parquet(f"{folder}/special")
+    special = spark.read.parquet(f"{folder}/special")
+    special.where("kept").select("doc_id").write.parquet(f"{folder}/repeated")
+    once = docs.join(special.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(spark.read.parquet(f"{folder}/repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return once.unionByName(repeated.select(*docs.columns))
 
 

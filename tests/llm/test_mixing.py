@@ -75,3 +75,12 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns
     assert mixed.count() == planned.agg(F.sum("copies")).first()[0]
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_texts_move_once(spark, capsys):
+    # Made-up documents.
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "w " * (i % 50)) for i in range(400)], "doc_id long, source string, text string")
+    planned = mixing.plan_copies(docs, mixing.word_count("text"))
+    planned.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -81,6 +81,20 @@ def test_one_row_of_each_group_stays(spark, scratch_dir):
     assert text_dedup.without_copies(docs.limit(0), scratch_dir + "/c").count() == 0
 
 
+def test_texts_stay_in_place_for_a_short_list_of_copies(spark, scratch_dir, capsys):
+    # Made-up texts, every tenth a copy.
+    docs = spark.createDataFrame([(i, f"a b c d e {i - (i % 10 == 9)}") for i in range(200)], "doc_id long, text string")
+    kept = text_dedup.without_copies(docs, scratch_dir + "/d")
+    kept.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert kept.count() == 180
+
+
+def test_bands_with_the_same_nodes_are_compared_once(spark):
+    members = spark.createDataFrame([(1, b"a"), (1, b"b"), (2, b"b"), (2, b"a"), (3, b"a"), (3, b"c"), (4, b"a"), (4, b"b"), (4, b"c")], "band long, node binary")
+    assert sorted(r.band for r in text_dedup._distinct_bands(members).collect()) == [1, 3, 4]
+
+
 def test_query_over_the_table(spark, medium):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{medium}/documents.parquet").collect()]
     check(text_dedup.document_groups(spark, medium).collect(), docs)

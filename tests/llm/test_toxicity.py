@@ -64,6 +64,17 @@ def test_memory_does_not_follow_the_rows_of_a_batch():
     assert peak < batch.nbytes / 4
 
 
+def test_fitting_takes_no_memory_here(spark):
+    docs, labels = frames(spark, made_up(300, 4))
+    tracemalloc.start()
+    try:
+        toxicity.labelled_chain(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4_000_000
+
+
 def test_without_labels_or_documents(spark):
     docs, labels = frames(spark, made_up(20, 3))
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 20
